@@ -1,0 +1,31 @@
+"""Flat schemas written as ``name type, ...`` text, built without a running session."""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import types as T
+
+_SIMPLE = {
+    "string": T.StringType(),
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "float": T.FloatType(),
+    "double": T.DoubleType(),
+    "boolean": T.BooleanType(),
+    "date": T.DateType(),
+    "timestamp": T.TimestampType(),
+}
+_DECIMAL = re.compile(r"decimal\((\d+),\s*(\d+)\)")
+
+
+def ddl_schema(ddl: str) -> T.StructType:
+    """A flat struct schema from ``'a bigint, b decimal(18,2), ...'``."""
+    fields = []
+    for part in re.split(r",\s*(?![^()]*\))", ddl.strip()):
+        name, type_text = part.strip().split(None, 1)
+        type_text = type_text.strip().lower()
+        m = _DECIMAL.fullmatch(type_text)
+        dtype = T.DecimalType(int(m.group(1)), int(m.group(2))) if m else _SIMPLE[type_text]
+        fields.append(T.StructField(name, dtype, True))
+    return T.StructType(fields)

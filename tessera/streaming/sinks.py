@@ -1,0 +1,108 @@
+"""Exactly-once table sinks for ``foreachBatch``.
+
+A micro-batch can run twice: after a failure, Structured Streaming replays the
+last batch whose commit it did not record.  :class:`BatchLog` makes that
+harmless.  Each batch is written under ``batch_id=<n>/attempt=<uuid>``, an
+attempt counts once Spark's commit protocol has written its ``_SUCCESS``
+marker, and a batch that already has a committed attempt is not written again.
+Nothing is ever deleted or overwritten, so a reader never sees a half-written
+batch and a replay never doubles one.
+
+:class:`UpsertLog` builds a keyed current table on top: every batch appends the
+new versions of the keys it touched, and the current table is the latest
+version of each key.  A batch writes only what changed, however large the
+table grows.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+BATCH = "batch_id"
+
+
+class BatchLog:
+    """An append-only table of micro-batch outputs with at most one committed copy per batch."""
+
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+
+    def _fs(self, spark: SparkSession):
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
+
+    def committed_paths(self, spark: SparkSession) -> dict[int, str]:
+        """The committed attempt of every batch written so far."""
+        fs, jvm = self._fs(spark)
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        out: dict[int, str] = {}
+        if not fs.exists(root):
+            return out
+        for batch in fs.listStatus(root):
+            name = batch.getPath().getName()
+            if not (batch.isDirectory() and name.startswith(f"{BATCH}=")):
+                continue
+            for attempt in fs.listStatus(batch.getPath()):
+                marker = jvm.org.apache.hadoop.fs.Path(attempt.getPath(), "_SUCCESS")
+                if attempt.isDirectory() and fs.exists(marker):
+                    out[int(name.split("=", 1)[1])] = attempt.getPath().toString()
+                    break
+        return out
+
+    def is_committed(self, spark: SparkSession, batch_id: int) -> bool:
+        fs, jvm = self._fs(spark)
+        batch_dir = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{BATCH}={batch_id}")
+        if not fs.exists(batch_dir):
+            return False
+        for attempt in fs.listStatus(batch_dir):
+            if attempt.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(attempt.getPath(), "_SUCCESS")):
+                return True
+        return False
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        """Write one batch's rows unless that batch is already committed."""
+        if self.is_committed(df.sparkSession, batch_id):
+            return
+        path = f"{self.root}/{BATCH}={batch_id}/attempt={uuid.uuid4().hex}"
+        df.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(path)
+
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """Every committed row, with its ``batch_id``."""
+        full = schema if BATCH in schema.fieldNames() else StructType([*schema.fields, StructField(BATCH, LongType())])
+        paths = sorted(self.committed_paths(spark).values())
+        if not paths:
+            return spark.createDataFrame([], full)
+        return spark.read.schema(full).parquet(*paths)
+
+
+class UpsertLog:
+    """A keyed current table kept as a log of per-batch new versions.
+
+    ``order`` decides which version of a key is current: by default the later
+    batch, or the greatest value of a column such as a load time, so an old
+    version arriving late never replaces a newer one.
+    """
+
+    def __init__(self, root: str, key: list[str], order: str | None = None):
+        self.log = BatchLog(root)
+        self.key = key
+        self.order = order
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        self.log.write(df, batch_id)
+
+    def current(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The latest version of every key."""
+        rows = self.log.read(spark, schema)
+        lead = [F.col(self.order)] if self.order else []
+        others = [c for c in schema.fieldNames() if c not in self.key and c != self.order]
+        best = F.max(F.struct(*lead, F.col(BATCH), *[F.col(c) for c in others])).alias("_v")
+        picked = rows.groupBy(*self.key).agg(best)
+        return picked.select(*self.key, *[F.col("_v")[c].alias(c) for c in schema.fieldNames() if c not in self.key]).select(
+            *schema.fieldNames()
+        )
