@@ -43,16 +43,22 @@ def approx_quantiles(
     return agg.select(*keys, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(quantiles)])
 
 
-def _prune(counts: pd.Series, counters: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (counters+1)-th largest count and drop what falls to zero."""
-    if len(counts) <= counters:
-        return counts
-    cut = counts.nlargest(counters + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
+def _summaries(column: str, counters: int):
+    """The per-partition summary function.
+
+    Everything it needs is defined inside it, so it is shipped to the Python
+    workers by value and runs without this package installed there.
+    """
 
+    def prune(counts: pd.Series) -> pd.Series:
+        # Misra-Gries reduction: subtract the (counters+1)-th largest count and
+        # drop the keys that fall to zero or below.
+        if len(counts) <= counters:
+            return counts
+        cut = counts.nlargest(counters + 1).iloc[-1]
+        reduced = counts - cut
+        return reduced[reduced > 0]
 
-def _summaries(column: str, counters: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc = pd.Series(dtype="int64")
         total = 0
@@ -61,8 +67,8 @@ def _summaries(column: str, counters: int):
             total += len(keys)
             acc = acc.add(keys.value_counts(), fill_value=0).astype("int64")
             if len(acc) > 4 * counters:
-                acc = _prune(acc, counters)
-        acc = _prune(acc, counters)
+                acc = prune(acc)
+        acc = prune(acc)
         yield pd.DataFrame(
             {
                 "key": pd.array(list(acc.index) + [None], dtype="Int64"),
