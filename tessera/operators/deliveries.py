@@ -9,17 +9,21 @@ deliveries come in, so applying them again changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
-    """One row per ``key``: the one with the greatest ``order`` (ties broken by the other columns)."""
-    others = [c for c in df.columns if c not in (key, order)]
-    best = F.max(F.struct(F.col(order), *[F.col(c) for c in others])).alias("_best")
-    return df.groupBy(key).agg(best).select(key, *[F.col("_best")[c].alias(c) for c in [order, *others]]).select(
-        *df.columns
-    )
+    """One row per ``key``: the one with the greatest ``order``.
+
+    Rows are hash-partitioned by ``key`` and sorted by ``order`` within each
+    key; the first of each key is kept.  A max of a whole-row struct would also
+    work but its buffer is not fixed-width, so Spark would sort on both sides
+    of the shuffle instead of one.  Rows that tie on ``(key, order)`` must be
+    copies for the choice not to matter.
+    """
+    w = Window.partitionBy(key).orderBy(F.col(order).desc())
+    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
@@ -31,19 +35,16 @@ def versions(df: DataFrame, key: str, order: str, value: str) -> DataFrame:
     """Keys delivered in two or more versions (distinct ``order`` values), first and latest value.
 
     Rows equal in ``key`` and ``order`` are copies, so the first and latest
-    versions are well defined.  With a single distinct count, Spark combines
-    ``(key, order)`` map-side and shuffles once, on ``key``.
+    versions are well defined.  Copies are collapsed per ``(key, order)`` first,
+    then ``min_by`` and ``max_by`` pick the values; with fixed-width values both
+    steps are hash aggregations that combine map-side.
     """
-    agg = df.groupBy(key).agg(
-        F.count_distinct(F.col(order)).alias("versions"),
-        F.min(F.struct(F.col(order), F.col(value))).alias("_first"),
-        F.max(F.struct(F.col(order), F.col(value))).alias("_latest"),
-    )
-    return agg.filter(F.col("versions") >= 2).select(
-        key,
-        "versions",
-        F.col("_first")[value].alias(f"first_{value}"),
-        F.col("_latest")[value].alias(f"latest_{value}"),
-        F.col("_first")[order].alias(f"first_{order}"),
-        F.col("_latest")[order].alias(f"latest_{order}"),
+    one_per_version = df.groupBy(key, order).agg(F.first(value, ignorenulls=False).alias(value))
+    agg = one_per_version.groupBy(key).agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.min_by(value, order).alias(f"first_{value}"),
+        F.max_by(value, order).alias(f"latest_{value}"),
+        F.min(order).alias(f"first_{order}"),
+        F.max(order).alias(f"latest_{order}"),
     )
+    return agg.filter(F.col("versions") >= 2)

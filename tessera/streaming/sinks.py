@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -99,10 +99,7 @@ class UpsertLog:
     def current(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The latest version of every key."""
         rows = self.log.read(spark, schema)
-        lead = [F.col(self.order)] if self.order else []
-        others = [c for c in schema.fieldNames() if c not in self.key and c != self.order]
-        best = F.max(F.struct(*lead, F.col(BATCH), *[F.col(c) for c in others])).alias("_v")
-        picked = rows.groupBy(*self.key).agg(best)
-        return picked.select(*self.key, *[F.col("_v")[c].alias(c) for c in schema.fieldNames() if c not in self.key]).select(
-            *schema.fieldNames()
-        )
+        lead = [F.col(self.order).desc()] if self.order else []
+        w = Window.partitionBy(*self.key).orderBy(*lead, F.col(BATCH).desc())
+        latest = rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
+        return latest.select(*schema.fieldNames())
