@@ -189,29 +189,43 @@ def hotspot_points(spark: SparkSession, base: str) -> DataFrame:
     return assigned.join(F.broadcast(top), "cell_id").select("point_id", "source_id", "recorded_at", "cell_id", "rank")
 
 
-def hotspots_per_spec(spark: SparkSession, base: str) -> DataFrame:
-    """The top cells of every configuration in ``grid_specs``, from one pass over the points.
+SPEC_KEYS = ("spec_id", "x_range", "y_range", "cell_size", "cell_order", "top_k")
+
+
+def _density_per_spec(spark: SparkSession, base: str) -> DataFrame:
+    """All grids of ``grid_specs`` scored side by side from one pass over the points.
 
     Each point is paired with every configuration by exploding a literal array
-    (a handful of rows per point, combined map-side at once), and all grids are
-    scored side by side, keyed by configuration.
+    (a handful of rows per point, combined map-side at once), and the grids are
+    scored keyed by configuration.
     """
     specs = load_specs(read_table(spark, base, "grid_specs"))
     pts = _points(spark, base).select("x", "y").select("x", "y", F.explode(spec_structs(specs)).alias("s"))
     pts = pts.select("x", "y", "s.*")
     dims = GridDims.from_columns()
-    keys = ("spec_id", "x_range", "y_range", "cell_size", "cell_order", "top_k")
+    keys = SPEC_KEYS
     assigned = pts.filter(accepted(F.col("x"), F.col("y"), dims)).select(
         *keys,
         cell_index(F.col("x"), dims.nx, dims.cell_size).alias("cx"),
         cell_index(F.col("y"), dims.ny, dims.cell_size).alias("cy"),
     )
     counts = assigned.groupBy(*keys, "cx", "cy").agg(F.count(F.lit(1)).alias("point_count"))
-    scored = dens.relative_density(counts, dims, keys=keys)
-    top = dens.hotspots_per_group(scored, ["spec_id"], F.col("top_k"))
+    return dens.relative_density(counts, dims, keys=keys)
+
+
+def hotspots_per_spec(spark: SparkSession, base: str) -> DataFrame:
+    """The top ``top_k`` cells of every configuration in ``grid_specs``."""
+    top = dens.hotspots_per_group(_density_per_spec(spark, base), ["spec_id"], F.col("top_k"))
     return top.select("spec_id", "rank", "cell_id", "point_count", "neighbour_mean", "rdi")
 
 
+def cell_density_per_spec(spark: SparkSession, base: str) -> DataFrame:
+    """RDI of every occupied cell of every configuration in ``grid_specs``."""
+    return _density_per_spec(spark, base).select(
+        "spec_id", "cell_id", "cx", "cy", "point_count", "degree", "neighbour_mean", "rdi"
+    )
+
+
 def daily_hotspots(spark: SparkSession, base: str) -> DataFrame:
     """Per UTC day of recording, the ten coarse cells with the highest RDI that day."""
     pts = _points(spark, base).select("x", "y", utc_day(F.col("recorded_at")).alias("day"))

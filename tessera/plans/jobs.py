@@ -60,7 +60,7 @@ def ingest_purchase_lines_job(lines: DataFrame, root: str) -> Ingested:
     """Type transaction lines by position; quarantine bad ones; report line counts."""
     written = _write_parsed(parse_purchase_lines(lines.select("file_name", "line_no", "line")), root)
     typed = written.filter(F.col("status") == GOOD).select(*LINE_KEYS, *PURCHASE_FIELDS, "amount_text")
-    quarantine = written.filter(F.col("status") == BAD).select(*LINE_KEYS, "line")
+    quarantine = written.filter(F.col("status") == BAD).select(*LINE_KEYS, "line", "reason")
     counts = tables.write_table(_line_counts(written), f"{root}/counts")
     return Ingested(root, typed, quarantine, counts)
 
@@ -86,6 +86,16 @@ def ingest_point_lines(spark: SparkSession, base: str) -> DataFrame:
     return job.typed.select(*LINE_KEYS, "x", "y")
 
 
+def ingest_rejections(spark: SparkSession, base: str) -> DataFrame:
+    """Quarantined transaction lines per reason: how many, and in how many files."""
+    parsed = parse_purchase_lines(read_table(spark, base, "purchase_lines").select("file_name", "line_no", "line"))
+    bad = parsed.filter(F.col("status") == BAD)
+    return bad.groupBy("reason").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_distinct("file_name").alias("n_files"),
+    )
+
+
 def transaction_job_run(lines: DataFrame, root: str) -> dict[str, DataFrame]:
     """The transaction job: parse, count, T1 to T5, and the low-share customers (T6).
 

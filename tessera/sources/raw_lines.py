@@ -54,7 +54,10 @@ def parse_purchase_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     empty (null) ``cust_id``; an amount that, trimmed of spaces, is a plain
     decimal with at most two places (``decimal(18,2)``); an integer item count
     after trimming (``int``); and any description, kept as is.  Empty lines are
-    skipped; every other line is bad.  Adds ``status`` and the five typed fields.
+    skipped; every other line is bad.  Adds ``status``, the five typed fields,
+    the amount as written, and for bad lines ``reason``: the first check that
+    failed, one of ``field_count``, ``trans_id``, ``cust_id``, ``amount`` or
+    ``num_of_items``.
     """
     text = drop_carriage_return(F.col(line))
     f = F.col("_fields")
@@ -75,9 +78,18 @@ def parse_purchase_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     status = F.when(F.col("_text") == F.lit(""), F.lit(EMPTY)).when(good, F.lit(GOOD)).otherwise(F.lit(BAD))
     parsed = parsed.withColumn("status", status)
     is_good = F.col("status") == F.lit(GOOD)
+    reason = (
+        F.when(F.col("status") != F.lit(BAD), F.lit(None).cast("string"))
+        .when(F.size(f) != 5, F.lit("field_count"))
+        .when(trans_id.isNull(), F.lit("trans_id"))
+        .when((cid_s != F.lit("")) & cust_id.isNull(), F.lit("cust_id"))
+        .when(amount.isNull(), F.lit("amount"))
+        .otherwise(F.lit("num_of_items"))
+    )
     return parsed.select(
         *lines.columns,
         "status",
+        reason.alias("reason"),
         F.when(is_good, trans_id).alias("trans_id"),
         F.when(is_good, cust_id).alias("cust_id"),
         F.when(is_good, amount).alias("transaction_amount"),
