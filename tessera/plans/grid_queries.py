@@ -192,7 +192,7 @@ def hotspot_points(spark: SparkSession, base: str) -> DataFrame:
 SPEC_KEYS = ("spec_id", "x_range", "y_range", "cell_size", "cell_order", "top_k")
 
 
-def _density_per_spec(spark: SparkSession, base: str) -> DataFrame:
+def _density_per_spec(spark: SparkSession, base: str) -> tuple[DataFrame, list]:
     """All grids of ``grid_specs`` scored side by side from one pass over the points.
 
     Each point is paired with every configuration by exploding a literal array
@@ -210,18 +210,26 @@ def _density_per_spec(spark: SparkSession, base: str) -> DataFrame:
         cell_index(F.col("y"), dims.ny, dims.cell_size).alias("cy"),
     )
     counts = assigned.groupBy(*keys, "cx", "cy").agg(F.count(F.lit(1)).alias("point_count"))
-    return dens.relative_density(counts, dims, keys=keys)
+    return dens.relative_density(counts, dims, keys=keys), specs
 
 
 def hotspots_per_spec(spark: SparkSession, base: str) -> DataFrame:
-    """The top ``top_k`` cells of every configuration in ``grid_specs``."""
-    top = dens.hotspots_per_group(_density_per_spec(spark, base), ["spec_id"], F.col("top_k"))
-    return top.select("spec_id", "rank", "cell_id", "point_count", "neighbour_mean", "rdi")
+    """The top ``top_k`` cells of every configuration in ``grid_specs``.
+
+    Ranking uses the largest ``top_k`` as a literal limit, so Spark keeps at most
+    that many rows per configuration in each task before the shuffle; each
+    configuration's own ``top_k`` is applied after.
+    """
+    scored, specs = _density_per_spec(spark, base)
+    top = dens.hotspots_per_group(scored, ["spec_id"], max(s.top_k for s in specs))
+    return top.filter(F.col("rank") <= F.col("top_k")).select(
+        "spec_id", "rank", "cell_id", "point_count", "neighbour_mean", "rdi"
+    )
 
 
 def cell_density_per_spec(spark: SparkSession, base: str) -> DataFrame:
     """RDI of every occupied cell of every configuration in ``grid_specs``."""
-    return _density_per_spec(spark, base).select(
+    return _density_per_spec(spark, base)[0].select(
         "spec_id", "cell_id", "cx", "cy", "point_count", "degree", "neighbour_mean", "rdi"
     )
 

@@ -191,7 +191,12 @@ class CellCounts(_UpsertAggregate):
 
 
 class HourlyCellCounts(_UpsertAggregate):
-    """Event-time hourly counts per cell; readings more than ``max_delay`` late go to a side table."""
+    """Event-time hourly counts per cell; readings more than ``max_delay`` late go to a side table.
+
+    Two outputs: ``current`` holds the running count of every window (updated
+    as rows land), and ``final`` receives each window once, when the watermark
+    has passed it and no on-time reading can still fall in it.
+    """
 
     key = ["window_start", "cell_id"]
     out_schema = ddl_schema("window_start timestamp, cell_id bigint, point_count bigint")
@@ -201,6 +206,7 @@ class HourlyCellCounts(_UpsertAggregate):
         self.spec = spec
         self.max_delay = max_delay_hours
         self.dropped = BatchLog(f"{self.root}/dropped_late")
+        self.final = BatchLog(f"{self.root}/final")
 
     def _late(self):
         return delay_micros() > F.lit(self.max_delay * 3_600_000_000)
@@ -218,11 +224,19 @@ class HourlyCellCounts(_UpsertAggregate):
 
     def side_queries(self, spark):
         late = self.stream(spark).filter(self._late())
-        return [_start(late, lambda b, i: self.dropped.write(b, i), self.checkpoint("dropped"))]
+        closed = self.aggregate(self.stream(spark))
+        return [
+            _start(late, lambda b, i: self.dropped.write(b, i), self.checkpoint("dropped")),
+            _start(closed, lambda b, i: self.final.write(b, i), self.checkpoint("final"), "append"),
+        ]
 
     def dropped_rows(self, spark: SparkSession) -> DataFrame:
         return self.dropped.read(spark, self.schema).drop(BATCH)
 
+    def closed_windows(self, spark: SparkSession) -> DataFrame:
+        """The windows emitted as final so far, each once."""
+        return self.final.read(spark, self.out_schema).drop(BATCH)
+
 
 class CustomerCounts(_UpsertAggregate):
     """Per customer: purchases of at least 200 and of at least 600, kept current."""
@@ -252,7 +266,11 @@ class LowShareCustomers(_UpsertAggregate):
 
 
 class DailyAmounts(_UpsertAggregate):
-    """Daily purchase counts and totals by purchase day; records loaded too late go to a side table."""
+    """Daily purchase counts and totals by purchase day; records loaded too late go to a side table.
+
+    As for the hourly cell counts, ``current`` holds every day's running totals
+    and ``final`` receives each day once the watermark has passed it.
+    """
 
     key = ["day"]
     out_schema = ddl_schema("day date, n bigint, total decimal(28,2)")
@@ -261,6 +279,7 @@ class DailyAmounts(_UpsertAggregate):
         super().__init__(landing, root, schema, max_files_per_trigger)
         self.max_delay = max_delay_hours
         self.dropped = BatchLog(f"{self.root}/dropped_late")
+        self.final = BatchLog(f"{self.root}/final")
 
     def _late(self):
         return delay_micros("loaded_at", "purchased_at") > F.lit(self.max_delay * 3_600_000_000)
@@ -275,7 +294,15 @@ class DailyAmounts(_UpsertAggregate):
 
     def side_queries(self, spark):
         late = self.stream(spark).filter(self._late())
-        return [_start(late, lambda b, i: self.dropped.write(b, i), self.checkpoint("dropped"))]
+        closed = self.aggregate(self.stream(spark))
+        return [
+            _start(late, lambda b, i: self.dropped.write(b, i), self.checkpoint("dropped")),
+            _start(closed, lambda b, i: self.final.write(b, i), self.checkpoint("final"), "append"),
+        ]
+
+    def closed_days(self, spark: SparkSession) -> DataFrame:
+        """The days emitted as final so far, each once."""
+        return self.final.read(spark, self.out_schema).drop(BATCH)
 
 
 class LatestPurchases(_StreamJob):

@@ -70,3 +70,15 @@ def test_hotspot_points_broadcasts_only_the_top_cells(spark, base):
 def test_ranking_does_not_sort_in_one_partition(spark, base):
     opt = g.cells_ranked(spark, base)._jdf.queryExecution().optimizedPlan().toString()
     assert "RepartitionByExpression" in opt
+
+
+def test_report_scans_the_points_once(spark, base):
+    df = g.hotspot_report(spark, base)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("Scan parquet") == 1
+    assert "ReusedExchange" in final
+
+
+def test_per_spec_ranking_limits_groups_before_the_shuffle(spark, base):
+    assert "WindowGroupLimit" in plan(g.hotspots_per_spec(spark, base))

@@ -103,3 +103,7 @@ def test_low_share_and_daily_streams_equal_batch(spark, scratch):
     assert got_days == want_days
     dropped = daily.dropped.read(spark, schema).count()
     assert dropped == len(first + second) - len(on_time)
+    closed = {r.day: (r.n, r.total) for r in daily.closed_days(spark).collect()}
+    assert closed, "days older than the watermark are emitted as final"
+    assert all(got_days[d] == v for d, v in closed.items())
+    assert daily.closed_days(spark).count() == len(closed)
