@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.grid import GridSpec, accepted, rejection_reason
+from tessera.functions.grid import GridSpec, rejection_reason
 from tessera.operators import density as dens
 from tessera.operators import grid as grid_ops
 from tessera.operators import transactions as tx
@@ -41,8 +41,10 @@ class Ingested:
 
 
 def _write_parsed(parsed: DataFrame, root: str) -> DataFrame:
+    """Write the parse once, partitioned by status; the raw text is kept only for bad lines."""
     path = f"{root}/parsed"
-    parsed.write.mode("errorifexists").partitionBy("status").parquet(path)
+    slim = parsed.withColumn("line", F.when(F.col("status") == BAD, F.col("line")))
+    slim.write.mode("errorifexists").partitionBy("status").parquet(path)
     return parsed.sparkSession.read.parquet(path)
 
 
@@ -53,6 +55,7 @@ def _line_counts(parsed: DataFrame) -> DataFrame:
         F.count_if(status == GOOD).cast("long").alias("accepted"),
         F.count_if((status == EMPTY) | (status == HEADER)).cast("long").alias("skipped"),
         F.count_if(status == BAD).cast("long").alias("quarantined"),
+        F.count_if(status == OUT_OF_RANGE).cast("long").alias("out_of_range"),
     )
 
 
@@ -65,9 +68,24 @@ def ingest_purchase_lines_job(lines: DataFrame, root: str) -> Ingested:
     return Ingested(root, typed, quarantine, counts)
 
 
-def ingest_point_lines_job(lines: DataFrame, root: str) -> Ingested:
-    """Type point lines (header skipped) to 32-bit ``x, y``; quarantine bad ones."""
-    written = _write_parsed(parse_point_lines(lines.select("file_name", "line_no", "line")), root)
+OUT_OF_RANGE = "out_of_range"
+
+
+def ingest_point_lines_job(lines: DataFrame, root: str, spec: GridSpec | None = None) -> Ingested:
+    """Type point lines (header skipped) to 32-bit ``x, y``; quarantine bad ones.
+
+    With a grid ``spec``, good points the grid cannot place get status
+    ``out_of_range`` (and their ``reason``) in the same write, so rejecting them
+    costs no extra pass over the data; ``typed`` then holds placeable points only.
+    """
+    parsed = parse_point_lines(lines.select("file_name", "line_no", "line"))
+    if spec is not None:
+        reason = rejection_reason(F.col("x"), F.col("y"), spec.dims())
+        off_grid = (F.col("status") == GOOD) & reason.isNotNull()
+        parsed = parsed.withColumn("reason", F.when(off_grid, reason)).withColumn(
+            "status", F.when(off_grid, F.lit(OUT_OF_RANGE)).otherwise(F.col("status"))
+        )
+    written = _write_parsed(parsed, root)
     typed = written.filter(F.col("status") == GOOD).select(*LINE_KEYS, "x", "y")
     quarantine = written.filter(F.col("status") == BAD).select(*LINE_KEYS, "line")
     counts = tables.write_table(_line_counts(written), f"{root}/counts")
@@ -105,14 +123,25 @@ def transaction_job_run(lines: DataFrame, root: str) -> dict[str, DataFrame]:
     ingested = ingest_purchase_lines_job(lines, f"{root}/ingest")
     rows = ingested.typed.select(*PURCHASE_FIELDS)
     out = {"count": tables.write_table(rows.agg(F.count(F.lit(1)).alias("row_count")), f"{root}/count")}
-    t1 = tx.at_least(rows, tx.LOW)
-    t4 = tx.at_least(rows, tx.HIGH)
-    out["t1"] = tables.write_table(t1, f"{root}/t1")
+    # T4 is a subset of T1, and T2 an aggregate of it: both read the written T1.
+    out["t1"] = tables.write_table(tx.at_least(rows, tx.LOW), f"{root}/t1")
     out["t2"] = tables.write_table(tx.amount_stats(out["t1"]), f"{root}/t2")
-    out["t3"] = tables.write_table(tx.customer_counts(rows, tx.LOW, "transactions_count_t3"), f"{root}/t3")
-    out["t4"] = tables.write_table(t4, f"{root}/t4")
-    out["t5"] = tables.write_table(tx.customer_counts(rows, tx.HIGH, "transactions_count_t5"), f"{root}/t5")
-    out["t6"] = tables.write_table(tx.low_share_customers(rows).select("cust_id"), f"{root}/t6")
+    out["t4"] = tables.write_table(tx.at_least(out["t1"], tx.HIGH), f"{root}/t4")
+    # T3, T5 and T6 all come from one per-customer aggregate, one row per customer.
+    per_customer = tables.write_table(
+        out["t1"]
+        .groupBy("cust_id")
+        .agg(
+            F.count(F.lit(1)).alias("transactions_count_t3"),
+            F.count_if(F.col("transaction_amount") >= F.lit(tx.HIGH)).cast("long").alias("transactions_count_t5"),
+        ),
+        f"{root}/per_customer",
+    )
+    t3, t5 = F.col("transactions_count_t3"), F.col("transactions_count_t5")
+    out["t3"] = tables.write_table(per_customer.select("cust_id", "transactions_count_t3"), f"{root}/t3")
+    out["t5"] = tables.write_table(per_customer.filter(t5 > 0).select("cust_id", "transactions_count_t5"), f"{root}/t5")
+    low_share = per_customer.filter(F.col("cust_id").isNotNull() & (t5 >= 1) & (t5 * tx.FACTOR < t3))
+    out["t6"] = tables.write_table(low_share.select("cust_id"), f"{root}/t6")
     return out
 
 
@@ -125,18 +154,14 @@ def transaction_job(spark: SparkSession, base: str) -> DataFrame:
 def grid_job_run(lines: DataFrame, spec: GridSpec, root: str, style: str, k: int = TOP_K) -> dict[str, DataFrame]:
     """The grid job: parse point lines, bin, score, and write the top-``k`` report.
 
-    Points outside the binning domain are quarantined with their reason next to
-    the unparsable lines.  ``style`` is ``slash`` (aligned ``/``-joined
+    Points outside the binning domain are rejected with their reason in the same
+    write as the parse (status ``out_of_range``), next to the unparsable lines.  ``style`` is ``slash`` (aligned ``/``-joined
     neighbour lists with four-place RDIs) or ``pairs`` (``List({label:rdi})``).
     """
-    ingested = ingest_point_lines_job(lines, f"{root}/ingest")
-    pts = ingested.typed
-    dims = spec.dims()
-    out_of_range = pts.withColumn("reason", rejection_reason(F.col("x"), F.col("y"), dims)).filter(
-        F.col("reason").isNotNull()
-    )
-    rejected = tables.write_table(out_of_range, f"{root}/rejected_points")
-    placed = grid_ops.assign_cells(pts.filter(accepted(F.col("x"), F.col("y"), dims)), spec)
+    ingested = ingest_point_lines_job(lines, f"{root}/ingest", spec)
+    written = ingested.typed.sparkSession.read.parquet(f"{root}/ingest/parsed")
+    rejected = written.filter(F.col("status") == OUT_OF_RANGE).select(*LINE_KEYS, "x", "y", "reason")
+    placed = grid_ops.assign_cells(ingested.typed, spec)
     scored = dens.relative_density(grid_ops.cell_counts(placed), spec)
     top = dens.hotspots(scored, k).select("cell_id", "cx", "cy", "rdi", "rank")
     edges = dens.neighbour_edges(top, scored, spec)
