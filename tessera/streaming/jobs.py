@@ -149,10 +149,15 @@ class PointLineIngest(_StreamJob):
 
 
 class _UpsertAggregate(_StreamJob):
-    """A streaming aggregation whose changed rows are upserted into a keyed table."""
+    """A streaming aggregation whose changed rows are upserted into a keyed table.
+
+    After each run the table is compacted once ``compact_after`` batches have
+    accumulated since its last snapshot.
+    """
 
     key: list[str] = []
     out_schema: StructType
+    compact_after = 20
 
     def __init__(self, landing, root, schema, max_files_per_trigger=1):
         super().__init__(landing, root, schema, max_files_per_trigger)
@@ -171,6 +176,11 @@ class _UpsertAggregate(_StreamJob):
         agg = self.aggregate(self.stream(spark))
         return [_start(agg, self._handle, self.checkpoint("aggregate"), "update"), *self.side_queries(spark)]
 
+    def run(self, spark: SparkSession) -> None:
+        super().run(spark)
+        if self.table.batches_since_snapshot(spark) >= self.compact_after:
+            self.table.compact(spark, self.out_schema)
+
     def current(self, spark: SparkSession) -> DataFrame:
         return self.table.current(spark, self.out_schema)
 
@@ -318,6 +328,11 @@ class LatestPurchases(_StreamJob):
     def queries(self, spark):
         return [_start(self.stream(spark), self._handle, self.checkpoint("upsert"))]
 
+    def run(self, spark: SparkSession) -> None:
+        super().run(spark)
+        if self.table.batches_since_snapshot(spark) >= _UpsertAggregate.compact_after:
+            self.table.compact(spark, self.schema)
+
     def current(self, spark: SparkSession) -> DataFrame:
         return self.table.current(spark, self.schema)
 

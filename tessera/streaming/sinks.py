@@ -86,20 +86,56 @@ class UpsertLog:
     ``order`` decides which version of a key is current: by default the later
     batch, or the greatest value of a column such as a load time, so an old
     version arriving late never replaces a newer one.
+
+    :meth:`compact` writes the current table as a snapshot covering every batch
+    so far; readers then start from the newest snapshot and add only the later
+    batches, so reading stays proportional to the table rather than to the
+    stream's history.  Older snapshots and batches are left in place.
     """
 
     def __init__(self, root: str, key: list[str], order: str | None = None):
+        self.root = root.rstrip("/")
         self.log = BatchLog(root)
+        self.snapshots = BatchLog(f"{self.root}/_snapshots")
         self.key = key
         self.order = order
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         self.log.write(df, batch_id)
 
-    def current(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The latest version of every key."""
-        rows = self.log.read(spark, schema)
+    def _latest(self, rows: DataFrame, schema: StructType) -> DataFrame:
         lead = [F.col(self.order).desc()] if self.order else []
         w = Window.partitionBy(*self.key).orderBy(*lead, F.col(BATCH).desc())
         latest = rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
-        return latest.select(*schema.fieldNames())
+        return latest.select(*schema.fieldNames(), BATCH)
+
+    def _rows(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        snaps = self.snapshots.committed_paths(spark)
+        batches = self.log.committed_paths(spark)
+        full = StructType([*schema.fields, StructField(BATCH, LongType())])
+        if not snaps:
+            return self.log.read(spark, schema)
+        upto = max(snaps)
+        later = sorted(p for b, p in batches.items() if b > upto)
+        base = spark.read.schema(full).parquet(snaps[upto])
+        if not later:
+            return base
+        return base.unionByName(spark.read.schema(full).parquet(*later))
+
+    def current(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The latest version of every key."""
+        return self._latest(self._rows(spark, schema), schema).select(*schema.fieldNames())
+
+    def batches_since_snapshot(self, spark: SparkSession) -> int:
+        snaps = self.snapshots.committed_paths(spark)
+        upto = max(snaps) if snaps else -1
+        return sum(1 for b in self.log.committed_paths(spark) if b > upto)
+
+    def compact(self, spark: SparkSession, schema: StructType) -> None:
+        """Snapshot the current table as of the newest committed batch."""
+        batches = self.log.committed_paths(spark)
+        if not batches:
+            return
+        upto = max(batches)
+        current = self._latest(self._rows(spark, schema), schema).drop(BATCH)
+        self.snapshots.write(current, upto)

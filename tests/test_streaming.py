@@ -107,3 +107,18 @@ def test_low_share_and_daily_streams_equal_batch(spark, scratch):
     assert closed, "days older than the watermark are emitted as final"
     assert all(got_days[d] == v for d, v in closed.items())
     assert daily.closed_days(spark).count() == len(closed)
+
+
+def test_upsert_log_compaction_keeps_the_current_table(spark, scratch):
+    schema_text = "k long, ts long, v string"
+    schema = spark.createDataFrame([], schema_text).schema
+    table = UpsertLog(f"{scratch}/c", ["k"], order="ts")
+    table.write(spark.createDataFrame([(1, 5, "a"), (2, 1, "b")], schema_text), 0)
+    table.write(spark.createDataFrame([(1, 7, "c")], schema_text), 1)
+    before = sorted(tuple(r) for r in table.current(spark, schema).collect())
+    table.compact(spark, schema)
+    assert table.batches_since_snapshot(spark) == 0
+    assert sorted(tuple(r) for r in table.current(spark, schema).collect()) == before
+    table.write(spark.createDataFrame([(2, 0, "old"), (3, 1, "d")], schema_text), 2)
+    got = {r.k: r.v for r in table.current(spark, schema).collect()}
+    assert got == {1: "c", 2: "b", 3: "d"}
