@@ -45,7 +45,7 @@ def amount_stats(
     extrema: str = "numeric",
     text: str | None = None,
 ) -> DataFrame:
-    """Per ``key``: exact total, average (total / rows, as double), minimum and maximum amount.
+    """Per ``key``: rows ``n``, exact total, average (total / rows, as double), minimum and maximum amount.
 
     ``extrema="lexical"`` takes the minimum and maximum of the column ``text``
     (the amount as written) instead, compared as strings, so ``'1000.00'`` sorts
@@ -55,6 +55,7 @@ def amount_stats(
         raise ValueError(f"extrema must be one of {EXTREMA}")
     total = F.sum(amount)
     aggs = [
+        F.count(F.lit(1)).alias("n"),
         total.alias("total_transaction_amount"),
         (total.cast("double") / F.count(F.lit(1))).alias("amount_average"),
     ]

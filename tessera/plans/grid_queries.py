@@ -285,6 +285,39 @@ def late_readings_by_source(spark: SparkSession, base: str) -> DataFrame:
     return late_readings(pts, 3600).select("source_id", "n_rows", "n_late", "max_delay_seconds")
 
 
+def source_hotspot_share(spark: SparkSession, base: str) -> DataFrame:
+    """Per device with placed readings: how many, and the share lying in the top 50 coarse cells.
+
+    The top cells (50 rows) are broadcast; the readings stream past them and are
+    counted per device with map-side combining, so a dominant device costs no
+    more than any other.
+    """
+    pts = _points(spark, base)
+    top = dens.hotspots(_density(pts, COARSE), TOP_K).select("cell_id", F.lit(True).alias("in_top"))
+    placed = grid_ops.assign_cells(pts.select("source_id", "x", "y"), COARSE)
+    joined = placed.join(F.broadcast(top), "cell_id", "left")
+    counts = joined.groupBy("source_id").agg(
+        F.count(F.lit(1)).alias("n_accepted"),
+        F.count_if(F.coalesce(F.col("in_top"), F.lit(False))).cast("long").alias("n_in_top"),
+    )
+    return counts.withColumn("share_in_top", F.col("n_in_top") / F.col("n_accepted"))
+
+
+def late_readings_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Per UTC day of recording: readings, those more than an hour late, and the largest delay."""
+    pts = _points(spark, base).select("recorded_at", "received_at")
+    delay = F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("recorded_at"))
+    return (
+        pts.withColumn("day", utc_day(F.col("recorded_at")))
+        .groupBy("day")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_if(delay > F.lit(3_600_000_000)).cast("long").alias("n_late"),
+            F.call_function("div", F.max(delay), F.lit(1_000_000)).alias("max_delay_seconds"),
+        )
+    )
+
+
 # ---- generated points --------------------------------------------------------
 
 

@@ -125,7 +125,7 @@ def transaction_job_run(lines: DataFrame, root: str) -> dict[str, DataFrame]:
     out = {"count": tables.write_table(rows.agg(F.count(F.lit(1)).alias("row_count")), f"{root}/count")}
     # T4 is a subset of T1, and T2 an aggregate of it: both read the written T1.
     out["t1"] = tables.write_table(tx.at_least(rows, tx.LOW), f"{root}/t1")
-    out["t2"] = tables.write_table(tx.amount_stats(out["t1"]), f"{root}/t2")
+    out["t2"] = tables.write_table(tx.amount_stats(out["t1"]).drop("n"), f"{root}/t2")
     out["t4"] = tables.write_table(tx.at_least(out["t1"], tx.HIGH), f"{root}/t4")
     # T3, T5 and T6 all come from one per-customer aggregate, one row per customer.
     per_customer = tables.write_table(

@@ -136,6 +136,13 @@ def customer_profile(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def customer_amount_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Per customer over purchases of at least 200: count, exact total, average, minimum and maximum."""
+    df = _purchases(spark, base).select("cust_id", "transaction_amount").filter(F.col("cust_id").isNotNull())
+    stats = tx.amount_stats(tx.at_least(df, tx.LOW), key="cust_id")
+    return stats.select("cust_id", "n", "total_transaction_amount", "amount_average", "min_amount", "max_amount")
+
+
 def approx_distinct_customers(spark: SparkSession, base: str) -> DataFrame:
     """An estimate of the distinct customers (HyperLogLog++, 1% relative SD)."""
     return approx_distinct(_purchases(spark, base).select("cust_id"), "cust_id", 0.01, "distinct_customers")

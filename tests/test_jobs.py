@@ -22,7 +22,7 @@ def test_transaction_job_tables(spark, data_root, scratch):
     assert out["count"].first().row_count == good.count()
     assert out["t1"].count() == tx.at_least(good, tx.LOW).count()
     assert out["t4"].count() == tx.at_least(good, tx.HIGH).count()
-    assert _rows(out["t2"]) == _rows(tx.amount_stats(tx.at_least(good, tx.LOW)))
+    assert _rows(out["t2"]) == _rows(tx.amount_stats(tx.at_least(good, tx.LOW)).drop("n"))
     assert _rows(out["t3"]) == _rows(tx.customer_counts(good, tx.LOW, "transactions_count_t3"))
     assert _rows(out["t5"]) == _rows(tx.customer_counts(good, tx.HIGH, "transactions_count_t5"))
     assert _rows(out["t6"]) == _rows(tx.low_share_customers(good).select("cust_id"))
@@ -39,3 +39,18 @@ def test_grid_job_quarantines_and_rejects(spark, data_root, scratch):
     counts = spark.read.parquet(f"{scratch}/grid/ingest/counts").first()
     assert counts.lines_read == lines.count()
     assert counts.accepted + counts.out_of_range == good.count()
+
+
+def test_merge_is_idempotent_and_order_free(spark, data_root, scratch):
+    from tessera.plans.transaction_queries import merge_purchases
+
+    purchases = spark.read.parquet(f"{data_root}/odd/purchases.parquet")
+    root = f"{scratch}/latest"
+    first = _rows(merge_purchases(purchases, root))
+    again = _rows(merge_purchases(purchases, root))
+    assert first == again
+    halves = purchases.randomSplit([0.5, 0.5], seed=3)
+    other = f"{scratch}/latest_halves"
+    merge_purchases(halves[1], other)
+    assert _rows(merge_purchases(halves[0], other)) == first
+    assert len(first) == purchases.select("trans_id").distinct().count()
