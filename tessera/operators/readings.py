@@ -8,7 +8,7 @@ they reach a reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.grid import GridSpec, accepted, cell_id, cell_index
@@ -76,3 +76,38 @@ def late_readings(points: DataFrame, late_after_seconds: int = 3600, source: str
         )
         .filter(F.col("n_late") > 0)
     )
+
+
+def longest_gaps(
+    points: DataFrame, source: str = "source_id", ts: str = "recorded_at", bucket_seconds: int = 3600
+) -> DataFrame:
+    """Per device: ``n_rows`` and ``max_gap_seconds``, the longest wait between consecutive readings.
+
+    A window over each device's whole timeline would sort a dominant device in
+    a single task.  Instead the timeline is cut into buckets of
+    ``bucket_seconds``: gaps inside a bucket come from a window over
+    (device, bucket), and gaps across buckets from each bucket's first and last
+    reading, ordered over the buckets of a device (at most one row per bucket).
+    The gap is measured in microseconds and truncated to whole seconds; a device
+    with a single reading has a null gap.
+    """
+    micros = F.unix_micros(F.col(ts))
+    span = F.lit(bucket_seconds * MICROS_PER_SECOND)
+    rows = points.select(F.col(source), micros.alias("_t")).filter(F.col("_t").isNotNull())
+    rows = rows.withColumn("_b", F.floor(F.col("_t") / span).cast("long"))
+    inner_w = Window.partitionBy(source, "_b").orderBy("_t")
+    inner = rows.withColumn("_gap", F.col("_t") - F.lag("_t").over(inner_w))
+    per_bucket = inner.groupBy(source, "_b").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("_t").alias("_first"),
+        F.max("_t").alias("_last"),
+        F.max("_gap").alias("_inner_gap"),
+    )
+    across_w = Window.partitionBy(source).orderBy("_b")
+    bridged = per_bucket.withColumn("_cross_gap", F.col("_first") - F.lag("_last").over(across_w))
+    return bridged.groupBy(source).agg(
+        F.sum("_n").cast("long").alias("n_rows"),
+        F.call_function("div", F.greatest(F.max("_inner_gap"), F.max("_cross_gap")), F.lit(MICROS_PER_SECOND)).alias(
+            "max_gap_seconds"
+        ),
+    )

@@ -18,7 +18,7 @@ from tessera.functions.timefmt import utc_day
 from tessera.operators import density as dens
 from tessera.operators import grid as grid_ops
 from tessera.operators.clustering import cluster_summary
-from tessera.operators.readings import late_readings, source_cell_spread
+from tessera.operators.readings import late_readings, longest_gaps, source_cell_spread
 from tessera.operators.regions import connected_regions
 from tessera.operators.sketches import heavy_hitters
 from tessera.operators.smoothing import smooth_counts
@@ -303,6 +303,12 @@ def source_hotspot_share(spark: SparkSession, base: str) -> DataFrame:
     return counts.withColumn("share_in_top", F.col("n_in_top") / F.col("n_accepted"))
 
 
+def device_track_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Per device: readings sent and the longest gap between consecutive readings, by recording time."""
+    pts = _points(spark, base).select("source_id", "recorded_at")
+    return longest_gaps(pts).select("source_id", "n_rows", "max_gap_seconds")
+
+
 def late_readings_by_day(spark: SparkSession, base: str) -> DataFrame:
     """Per UTC day of recording: readings, those more than an hour late, and the largest delay."""
     pts = _points(spark, base).select("recorded_at", "received_at")
