@@ -124,25 +124,35 @@ def hotspots_per_group(density: DataFrame, keys: list[str], k: Column | int) ->
 def neighbour_edges(
     top: DataFrame,
     density: DataFrame,
-    spec: GridSpec,
+    spec: GridSpec | GridDims,
+    keys: tuple[str, ...] = (),
+    max_cells: int | None = None,
 ) -> DataFrame:
     """One row per (top cell, in-grid neighbour) with the neighbour's count and RDI.
 
     Adds ``pos, neighbour_id, neighbour_count, neighbour_rdi, neighbour_occupied``
     to the columns of ``top``.  Neighbour values come from all scored cells, not
     only the top ones.  An empty neighbour has count 0 and RDI 0.0; an occupied
-    neighbour with a null RDI keeps the null.
+    neighbour with a null RDI keeps the null.  ``keys`` separates independent
+    grids scored side by side.
+
+    The scored cells are broadcast when the grid bounds their number below
+    :data:`BROADCAST_CELL_LIMIT`: ``spec.n_cells`` for one grid, or
+    ``max_cells`` (the sum over the grids) when ``spec`` holds per-row columns.
+    Otherwise Spark chooses the join.
     """
-    dims = spec.dims()
+    dims = _dims(spec)
+    bound = spec.n_cells if isinstance(spec, GridSpec) else max_cells
     edges = adjacency(top, dims).drop("ncx", "ncy")
     lookup = density.select(
+        *keys,
         F.col("cell_id").alias("neighbour_id"),
         F.col("point_count").alias("_n_count"),
         F.col("rdi").alias("_n_rdi"),
     )
-    if spec.n_cells <= BROADCAST_CELL_LIMIT:
+    if bound is not None and bound <= BROADCAST_CELL_LIMIT:
         lookup = F.broadcast(lookup)
-    joined = edges.join(lookup, "neighbour_id", "left")
+    joined = edges.join(lookup, [*keys, "neighbour_id"], "left")
     occupied = F.col("_n_count").isNotNull()
     return (
         joined.withColumn("neighbour_occupied", occupied)
@@ -152,14 +162,14 @@ def neighbour_edges(
     )
 
 
-def render_slash_report(edges: DataFrame) -> DataFrame:
-    """``label, rdi, neighbours, neighbours_rdi`` per top cell.
+def render_slash_report(edges: DataFrame, group: tuple[str, ...] = ()) -> DataFrame:
+    """``label, rdi, neighbours, neighbours_rdi`` per top cell (after the ``group`` columns).
 
     Neighbour labels and their RDIs are ``/``-joined in neighbour position order,
     RDIs with four decimals rounded half up; an empty neighbour prints
     ``0.0000`` and a null RDI ``null``, so the two lists stay aligned.
     """
-    keys = ["cell_id", "rdi", "rank"]
+    keys = [*group, "cell_id", "rdi", "rank"]
     rdi_txt = F.when(~F.col("neighbour_occupied"), F.lit("0.0000")).otherwise(
         F.coalesce(four_places(F.col("neighbour_rdi")), F.lit("null"))
     )
@@ -169,7 +179,7 @@ def render_slash_report(edges: DataFrame) -> DataFrame:
     return edges.groupBy(*keys).agg(
         F.array_join(F.transform(parts, lambda p: p["n"]), "/").alias("neighbours"),
         F.array_join(F.transform(parts, lambda p: p["r"]), "/").alias("neighbours_rdi"),
-    ).select(label(F.col("cell_id")).alias("label"), "rdi", "neighbours", "neighbours_rdi", "rank")
+    ).select(*group, label(F.col("cell_id")).alias("label"), "rdi", "neighbours", "neighbours_rdi", "rank")
 
 
 def render_pairs_report(edges: DataFrame) -> DataFrame:

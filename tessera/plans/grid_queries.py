@@ -227,6 +227,24 @@ def hotspots_per_spec(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def hotspot_report_per_spec(spark: SparkSession, base: str) -> DataFrame:
+    """The neighbour report of the top ``top_k`` cells of every configuration in ``grid_specs``.
+
+    All grids come from one pass over the points; neighbour RDIs are looked up
+    among all scored cells of the same configuration.
+    """
+    scored, specs = _density_per_spec(spark, base)
+    top = dens.hotspots_per_group(scored, ["spec_id"], max(s.top_k for s in specs)).filter(
+        F.col("rank") <= F.col("top_k")
+    )
+    top = top.select(*SPEC_KEYS, "cell_id", "cx", "cy", "rdi", "rank")
+    edges = dens.neighbour_edges(
+        top, scored, GridDims.from_columns(), keys=SPEC_KEYS, max_cells=sum(s.grid.n_cells for s in specs)
+    )
+    report = dens.render_slash_report(edges, group=("spec_id",))
+    return report.select("spec_id", "rank", "label", "rdi", "neighbours", "neighbours_rdi")
+
+
 def cell_density_per_spec(spark: SparkSession, base: str) -> DataFrame:
     """RDI of every occupied cell of every configuration in ``grid_specs``."""
     return _density_per_spec(spark, base)[0].select(
