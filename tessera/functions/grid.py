@@ -86,20 +86,6 @@ class GridDims:
     ny: Column
     order: Column
 
-    @staticmethod
-    def from_columns(prefix: str = "") -> "GridDims":
-        w = F.col(prefix + "cell_size")
-        xr = F.col(prefix + "x_range")
-        yr = F.col(prefix + "y_range")
-        return GridDims(
-            xr,
-            yr,
-            w,
-            int_div(xr, w),
-            int_div(yr, w),
-            F.col(prefix + "cell_order"),
-        )
-
 
 def coordinate_ok(v: Column, extent: Column, w: Column) -> Column:
     """True when a coordinate is present, a number, and within one cell of the extent."""

@@ -23,7 +23,7 @@ from tessera.operators.regions import connected_regions
 from tessera.operators.sketches import heavy_hitters
 from tessera.operators.smoothing import smooth_counts
 from tessera.sources.generated import random_points_like
-from tessera.sources.grid_specs import load_specs, spec_structs
+from tessera.sources.grid_specs import indexed_dims, indexed_value, load_specs
 from tessera.sources.tables import read_table
 
 COARSE = GridSpec(10000, 10000, 500, X_MAJOR)
@@ -189,64 +189,67 @@ def hotspot_points(spark: SparkSession, base: str) -> DataFrame:
     return assigned.join(F.broadcast(top), "cell_id").select("point_id", "source_id", "recorded_at", "cell_id", "rank")
 
 
-SPEC_KEYS = ("spec_id", "x_range", "y_range", "cell_size", "cell_order", "top_k")
-
-
-def _density_per_spec(spark: SparkSession, base: str) -> tuple[DataFrame, list]:
+def _density_per_spec(spark: SparkSession, base: str) -> tuple[DataFrame, list, GridDims]:
     """All grids of ``grid_specs`` scored side by side from one pass over the points.
 
-    Each point is paired with every configuration by exploding a literal array
-    (a handful of rows per point, combined map-side at once), and the grids are
-    scored keyed by configuration.
+    Each point is paired with every configuration by exploding the list of
+    configuration indexes (a handful of rows per point, combined map-side at
+    once); rows carry only the index, ``spec_idx``, and each grid's parameters
+    are looked up from it as literals.
     """
     specs = load_specs(read_table(spark, base, "grid_specs"))
-    pts = _points(spark, base).select("x", "y").select("x", "y", F.explode(spec_structs(specs)).alias("s"))
-    pts = pts.select("x", "y", "s.*")
-    dims = GridDims.from_columns()
-    keys = SPEC_KEYS
+    if not specs:
+        raise ValueError("grid_specs holds no configuration")
+    idx = F.col("spec_idx")
+    dims = indexed_dims(specs, idx)
+    pts = _points(spark, base).select("x", "y", F.explode(F.array(*[F.lit(i) for i in range(len(specs))])).alias("spec_idx"))
     assigned = pts.filter(accepted(F.col("x"), F.col("y"), dims)).select(
-        *keys,
+        "spec_idx",
         cell_index(F.col("x"), dims.nx, dims.cell_size).alias("cx"),
         cell_index(F.col("y"), dims.ny, dims.cell_size).alias("cy"),
     )
-    counts = assigned.groupBy(*keys, "cx", "cy").agg(F.count(F.lit(1)).alias("point_count"))
-    return dens.relative_density(counts, dims, keys=keys), specs
+    counts = assigned.groupBy("spec_idx", "cx", "cy").agg(F.count(F.lit(1)).alias("point_count"))
+    scored = dens.relative_density(counts, dims, keys=("spec_idx",))
+    scored = scored.withColumn("spec_id", indexed_value(specs, idx, "spec_id")).withColumn(
+        "top_k", indexed_value(specs, idx, "top_k")
+    )
+    return scored, specs, dims
 
 
 def hotspots_per_spec(spark: SparkSession, base: str) -> DataFrame:
-    """The top ``top_k`` cells of every configuration in ``grid_specs``.
+    """The top `top_k` cells of every configuration in `grid_specs`.
 
-    Ranking uses the largest ``top_k`` as a literal limit, so Spark keeps at most
+    Ranking uses the largest `top_k` as a literal limit, so Spark keeps at most
     that many rows per configuration in each task before the shuffle; each
-    configuration's own ``top_k`` is applied after.
+    configuration's own `top_k` is applied after.
     """
-    scored, specs = _density_per_spec(spark, base)
-    top = dens.hotspots_per_group(scored, ["spec_id"], max(s.top_k for s in specs))
+    scored, specs, _ = _density_per_spec(spark, base)
+    top = dens.hotspots_per_group(scored, ["spec_idx"], max(s.top_k for s in specs))
     return top.filter(F.col("rank") <= F.col("top_k")).select(
         "spec_id", "rank", "cell_id", "point_count", "neighbour_mean", "rdi"
     )
 
 
 def hotspot_report_per_spec(spark: SparkSession, base: str) -> DataFrame:
-    """The neighbour report of the top ``top_k`` cells of every configuration in ``grid_specs``.
+    """The neighbour report of the top `top_k` cells of every configuration in `grid_specs`.
 
     All grids come from one pass over the points; neighbour RDIs are looked up
     among all scored cells of the same configuration.
     """
-    scored, specs = _density_per_spec(spark, base)
-    top = dens.hotspots_per_group(scored, ["spec_id"], max(s.top_k for s in specs)).filter(
+    scored, specs, dims = _density_per_spec(spark, base)
+    top = dens.hotspots_per_group(scored, ["spec_idx"], max(s.top_k for s in specs)).filter(
         F.col("rank") <= F.col("top_k")
     )
-    top = top.select(*SPEC_KEYS, "cell_id", "cx", "cy", "rdi", "rank")
+    top = top.select("spec_idx", "spec_id", "cell_id", "cx", "cy", "rdi", "rank")
     edges = dens.neighbour_edges(
-        top, scored, GridDims.from_columns(), keys=SPEC_KEYS, max_cells=sum(s.grid.n_cells for s in specs)
+        top, scored, dims, keys=("spec_idx",), max_cells=sum(s.grid.n_cells for s in specs)
     )
     report = dens.render_slash_report(edges, group=("spec_id",))
     return report.select("spec_id", "rank", "label", "rdi", "neighbours", "neighbours_rdi")
 
 
 def cell_density_per_spec(spark: SparkSession, base: str) -> DataFrame:
-    """RDI of every occupied cell of every configuration in ``grid_specs``."""
+    """RDI of every occupied cell of every configuration in `grid_specs`."""
     return _density_per_spec(spark, base)[0].select(
         "spec_id", "cell_id", "cx", "cy", "point_count", "degree", "neighbour_mean", "rdi"
     )
