@@ -61,20 +61,12 @@ def _summaries(column: str, counters: int):
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc = pd.Series(dtype="int64")
-        total = 0
         for batch in batches:
-            keys = batch[column]
-            total += len(keys)
-            acc = acc.add(keys.value_counts(), fill_value=0).astype("int64")
+            acc = acc.add(batch[column].value_counts(), fill_value=0).astype("int64")
             if len(acc) > 4 * counters:
                 acc = prune(acc)
         acc = prune(acc)
-        yield pd.DataFrame(
-            {
-                "key": pd.array(list(acc.index) + [None], dtype="Int64"),
-                "count": pd.array(list(acc.values) + [total], dtype="Int64"),
-            }
-        )
+        yield pd.DataFrame({"key": acc.index.astype("int64"), "count": acc.values.astype("int64")})
 
     return summarize
 
@@ -92,7 +84,7 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float, counters: int =
     merged = keys.mapInPandas(_summaries(column, counters), schema).groupBy("key").agg(
         F.sum("count").alias("est_count")
     )
-    total: Column = merged.filter(F.col("key").isNull()).select(F.sum("est_count")).scalar()
-    return merged.filter(F.col("key").isNotNull() & (F.col("est_count") >= total * F.lit(min_share))).select(
-        "key", F.col("est_count").cast("long")
-    )
+    # The row total comes from a plain count in the JVM, a scalar subquery over
+    # the same scan, so the Python summaries run only once.
+    total: Column = keys.agg(F.count(F.lit(1))).scalar()
+    return merged.filter(F.col("est_count") >= total * F.lit(min_share)).select("key", F.col("est_count").cast("long"))
