@@ -34,13 +34,18 @@ def drop_carriage_return(line: Column) -> Column:
 
 
 def split_quoted(line: Column) -> Column:
-    """Split on commas outside double quotes; a field wrapped in quotes loses them.
+    """Split on commas outside double quotes, keeping any quotes (see :func:`unquote`).
 
     Lines without a quote take the plain split, so the quote-aware pattern only
     runs where it can matter.
     """
-    fields = F.when(line.contains('"'), F.split(line, _COMMA_OUTSIDE_QUOTES, -1)).otherwise(F.split(line, ",", -1))
-    return F.transform(fields, lambda f: F.regexp_replace(f, r'^"(.*)"$', "$1"))
+    return F.when(line.contains('"'), F.split(line, _COMMA_OUTSIDE_QUOTES, -1)).otherwise(F.split(line, ",", -1))
+
+
+def unquote(field: Column) -> Column:
+    """A field wrapped in double quotes without them; any other field as it is."""
+    wrapped = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    return F.when(wrapped, F.substring(field, 2, F.length(field) - 2)).otherwise(field)
 
 
 def _matches(value: Column, pattern: str) -> Column:
@@ -61,8 +66,9 @@ def parse_purchase_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """
     text = drop_carriage_return(F.col(line))
     f = F.col("_fields")
-    tid_s, cid_s = F.get(f, 0), F.get(f, 1)
-    amt_s, items_s = F.trim(F.get(f, 2)), F.trim(F.get(f, 3))
+    tid_s, cid_s = unquote(F.get(f, 0)), unquote(F.get(f, 1))
+    amt_raw, desc = unquote(F.get(f, 2)), unquote(F.get(f, 4))
+    amt_s, items_s = F.trim(amt_raw), F.trim(unquote(F.get(f, 3)))
     trans_id = F.when(_matches(tid_s, _INTEGER), tid_s.try_cast("long"))
     cust_id = F.when(_matches(cid_s, _INTEGER), cid_s.try_cast("long"))
     amount = F.when(_matches(amt_s, _PLAIN_DECIMAL), amt_s.try_cast("decimal(18,2)"))
@@ -94,8 +100,8 @@ def parse_purchase_lines(lines: DataFrame, line: str = "line") -> DataFrame:
         F.when(is_good, cust_id).alias("cust_id"),
         F.when(is_good, amount).alias("transaction_amount"),
         F.when(is_good, items).alias("num_of_items"),
-        F.when(is_good, F.get(f, 4)).alias("description"),
-        F.when(is_good, F.get(f, 2)).alias("amount_text"),
+        F.when(is_good, desc).alias("description"),
+        F.when(is_good, amt_raw).alias("amount_text"),
     )
 
 
