@@ -138,23 +138,27 @@ def assign_closed_cells(points: DataFrame, spec: GridSpec, x: str = "x", y: str
     """Every closed cell that contains each point: input columns plus ``cx, cy, cell_id``.
 
     A point on a shared edge matches two cells and one on a shared corner four.
-    Only the two candidate columns ``[v div w - 1, v div w]`` on each axis can
-    contain a coordinate, so each point is expanded to at most four candidates
-    and filtered; there is no join against a cell table.  Points outside the
-    extent match nothing.
+    On each axis a coordinate ``v`` lies in cell ``v div w``, and also in the
+    cell before when it sits exactly on a border; so an interior point expands
+    to one candidate, and only border points to two or four.  There is no join
+    against a cell table.  Points outside the extent match nothing.
     """
     dims = spec.dims()
     w = F.lit(spec.cell_size).cast("long")
+
+    def candidates(v: Column) -> Column:
+        q = int_div(v, w)
+        on_border = (v % w == 0) & (v > 0)
+        return F.when(on_border, F.array(q - 1, q)).otherwise(F.array(q))
+
     xi, yi = truncate(F.col(x)), truncate(F.col(y))
-    qx, qy = int_div(xi, w), int_div(yi, w)
-    cand = F.array(
-        *[F.struct((qx + ox).alias("cx"), (qy + oy).alias("cy")) for ox in (-1, 0) for oy in (-1, 0)]
-    )
-    exploded = points.withColumn("_xi", xi).withColumn("_yi", yi).filter(
+    base = points.withColumn("_xi", xi).withColumn("_yi", yi).filter(
         F.col("_xi").isNotNull() & F.col("_yi").isNotNull()
     )
-    exploded = exploded.select("*", F.explode(cand).alias("_c"))
-    cx, cy = F.col("_c.cx"), F.col("_c.cy")
+    exploded = base.withColumn("cx", F.explode(candidates(F.col("_xi")))).withColumn(
+        "cy", F.explode(candidates(F.col("_yi")))
+    )
+    cx, cy = F.col("cx"), F.col("cy")
     contains = (
         in_grid(cx, cy, dims)
         & F.col("_xi").between(cx * w, cx * w + w)
@@ -162,10 +166,8 @@ def assign_closed_cells(points: DataFrame, spec: GridSpec, x: str = "x", y: str
     )
     return (
         exploded.filter(contains)
-        .withColumn("cx", cx)
-        .withColumn("cy", cy)
-        .withColumn("cell_id", cell_id(F.col("cx"), F.col("cy"), dims))
-        .drop("_c", "_xi", "_yi")
+        .withColumn("cell_id", cell_id(cx, cy, dims))
+        .drop("_xi", "_yi")
     )
 
 
