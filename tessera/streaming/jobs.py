@@ -38,7 +38,7 @@ from tessera.streaming.sinks import BATCH, BatchLog, UpsertLog
 LINE_KEYS = ["file_name", "line_no"]
 
 
-def file_stream(spark: SparkSession, landing: str, schema: StructType, max_files_per_trigger: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, landing: str, schema: StructType, max_files_per_trigger: int = 100) -> DataFrame:
     """Parquet files landing in ``landing`` as a stream, oldest first."""
     return (
         spark.readStream.schema(schema)
@@ -68,7 +68,7 @@ def _run_all(queries: list[StreamingQuery]) -> None:
 class _StreamJob:
     """Common plumbing: an output root, a checkpoint root and a landing folder."""
 
-    def __init__(self, landing: str, root: str, schema: StructType, max_files_per_trigger: int = 1):
+    def __init__(self, landing: str, root: str, schema: StructType, max_files_per_trigger: int = 100):
         self.landing = landing
         self.root = root.rstrip("/")
         self.schema = schema
@@ -100,7 +100,7 @@ class PurchaseLineIngest(_StreamJob):
     )
     bad_schema = ddl_schema("file_name string, line_no bigint, line string")
 
-    def __init__(self, landing, root, schema, max_files_per_trigger=1):
+    def __init__(self, landing, root, schema, max_files_per_trigger=100):
         super().__init__(landing, root, schema, max_files_per_trigger)
         self.typed = BatchLog(f"{self.root}/typed")
         self.quarantine = BatchLog(f"{self.root}/quarantine")
@@ -127,7 +127,7 @@ class PointLineIngest(_StreamJob):
     typed_schema = ddl_schema("file_name string, line_no bigint, x float, y float")
     bad_schema = ddl_schema("file_name string, line_no bigint, line string")
 
-    def __init__(self, landing, root, schema, max_files_per_trigger=1):
+    def __init__(self, landing, root, schema, max_files_per_trigger=100):
         super().__init__(landing, root, schema, max_files_per_trigger)
         self.typed = BatchLog(f"{self.root}/typed")
         self.quarantine = BatchLog(f"{self.root}/quarantine")
@@ -159,7 +159,7 @@ class _UpsertAggregate(_StreamJob):
     out_schema: StructType
     compact_after = 20
 
-    def __init__(self, landing, root, schema, max_files_per_trigger=1):
+    def __init__(self, landing, root, schema, max_files_per_trigger=100):
         super().__init__(landing, root, schema, max_files_per_trigger)
         self.table = UpsertLog(f"{self.root}/current", self.key)
 
@@ -191,7 +191,7 @@ class CellCounts(_UpsertAggregate):
     key = ["cell_id"]
     out_schema = ddl_schema("cell_id bigint, cx bigint, cy bigint, point_count bigint")
 
-    def __init__(self, landing, root, schema, spec: GridSpec, max_files_per_trigger=1):
+    def __init__(self, landing, root, schema, spec: GridSpec, max_files_per_trigger=100):
         super().__init__(landing, root, schema, max_files_per_trigger)
         self.spec = spec
 
@@ -211,7 +211,7 @@ class HourlyCellCounts(_UpsertAggregate):
     key = ["window_start", "cell_id"]
     out_schema = ddl_schema("window_start timestamp, cell_id bigint, point_count bigint")
 
-    def __init__(self, landing, root, schema, spec: GridSpec, max_delay_hours: int = 2, max_files_per_trigger=1):
+    def __init__(self, landing, root, schema, spec: GridSpec, max_delay_hours: int = 2, max_files_per_trigger=100):
         super().__init__(landing, root, schema, max_files_per_trigger)
         self.spec = spec
         self.max_delay = max_delay_hours
@@ -285,7 +285,7 @@ class DailyAmounts(_UpsertAggregate):
     key = ["day"]
     out_schema = ddl_schema("day date, n bigint, total decimal(28,2)")
 
-    def __init__(self, landing, root, schema, max_delay_hours: int = 48, max_files_per_trigger=1):
+    def __init__(self, landing, root, schema, max_delay_hours: int = 48, max_files_per_trigger=100):
         super().__init__(landing, root, schema, max_files_per_trigger)
         self.max_delay = max_delay_hours
         self.dropped = BatchLog(f"{self.root}/dropped_late")
@@ -318,7 +318,7 @@ class DailyAmounts(_UpsertAggregate):
 class LatestPurchases(_StreamJob):
     """The current purchase table: per transaction, the delivery with the greatest load time."""
 
-    def __init__(self, landing, root, schema, max_files_per_trigger=1):
+    def __init__(self, landing, root, schema, max_files_per_trigger=100):
         super().__init__(landing, root, schema, max_files_per_trigger)
         self.table = UpsertLog(f"{self.root}/current", ["trans_id"], order="loaded_at")
 
