@@ -49,22 +49,33 @@ def amount_stats(
 
     ``extrema="lexical"`` takes the minimum and maximum of the column ``text``
     (the amount as written) instead, compared as strings, so ``'1000.00'`` sorts
-    before ``'200.00'``.
+    before ``'200.00'``.  String extrema need sort-based aggregation, so rows are
+    first combined per (key, text) with a hash aggregation; the sort then sees
+    one row per distinct text instead of one per purchase.
     """
     if extrema not in EXTREMA:
         raise ValueError(f"extrema must be one of {EXTREMA}")
-    total = F.sum(amount)
-    aggs = [
-        F.count(F.lit(1)).alias("n"),
-        total.alias("total_transaction_amount"),
-        (total.cast("double") / F.count(F.lit(1))).alias("amount_average"),
-    ]
     if extrema == "numeric":
-        aggs += [F.min(amount).alias("min_amount"), F.max(amount).alias("max_amount")]
-    else:
-        source = text or amount
-        aggs += [F.min(F.col(source).cast("string")).alias("min_amount"), F.max(F.col(source).cast("string")).alias("max_amount")]
-    return df.groupBy(key).agg(*aggs)
+        total = F.sum(amount)
+        return df.groupBy(key).agg(
+            F.count(F.lit(1)).alias("n"),
+            total.alias("total_transaction_amount"),
+            (total.cast("double") / F.count(F.lit(1))).alias("amount_average"),
+            F.min(amount).alias("min_amount"),
+            F.max(amount).alias("max_amount"),
+        )
+    source = F.col(text or amount).cast("string").alias("_text")
+    per_text = df.select(key, amount, source).groupBy(key, "_text").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(amount).alias("_s")
+    )
+    total = F.sum("_s")
+    return per_text.groupBy(key).agg(
+        F.sum("_n").alias("n"),
+        total.alias("total_transaction_amount"),
+        (total.cast("double") / F.sum("_n")).alias("amount_average"),
+        F.min("_text").alias("min_amount"),
+        F.max("_text").alias("max_amount"),
+    )
 
 
 def customer_counts(df: DataFrame, threshold: Decimal, name: str, customer: str = CUSTOMER) -> DataFrame:

@@ -201,9 +201,11 @@ def amount_stats_t2_lexical(spark: SparkSession, base: str) -> DataFrame:
     """T2 over the landed lines with minimum and maximum taken on the amount text as written."""
     parsed = parse_purchase_lines(read_table(spark, base, "purchase_lines").select("file_name", "line_no", "line"))
     t1 = tx.at_least(parsed.filter(F.col("status") == GOOD), tx.LOW)
-    return t1.groupBy("num_of_items").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("transaction_amount").alias("total_transaction_amount"),
-        F.min("amount_text").alias("min_text"),
-        F.max("amount_text").alias("max_text"),
+    stats = tx.amount_stats(t1, extrema="lexical", text="amount_text")
+    return stats.select(
+        "num_of_items",
+        "n",
+        "total_transaction_amount",
+        F.col("min_amount").alias("min_text"),
+        F.col("max_amount").alias("max_text"),
     )
