@@ -117,9 +117,26 @@ def latest_purchases(df: DataFrame) -> DataFrame:
     return dl.latest_per_key(df.select(*PURCHASE_COLUMNS), "trans_id", "loaded_at")
 
 
+# Snapshot the current purchase table once this many merges have piled up.
+COMPACT_AFTER = 20
+
+
 def merge_purchases(incoming: DataFrame, table_root: str) -> DataFrame:
-    """Upsert purchase deliveries into the persistent current table at ``table_root``."""
-    return tables.merge(incoming.select(*PURCHASE_COLUMNS), table_root, latest_purchases)
+    """Upsert purchase deliveries into the persistent current table at ``table_root``.
+
+    The deliveries, reduced to the latest per transaction, are appended as one
+    batch of a keyed log; the current table is the delivery with the greatest
+    load time per transaction over all batches, so merging the same deliveries
+    again, or in another order, leaves it unchanged.  The cost of a merge follows
+    the incoming rows, not the table.
+    """
+    spark = incoming.sparkSession
+    rows = incoming.select(*PURCHASE_COLUMNS)
+    table = tables.UpsertLog(table_root, ["trans_id"], order="loaded_at")
+    table.append(latest_purchases(rows))
+    if table.batches_since_snapshot(spark) >= COMPACT_AFTER:
+        table.compact(spark, rows.schema)
+    return table.current(spark, rows.schema)
 
 
 def purchases_latest(spark: SparkSession, base: str) -> DataFrame:

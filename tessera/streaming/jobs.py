@@ -3,7 +3,7 @@
 Each job reads its landing folder with Spark's file stream source (oldest file
 first, a bounded number of files per micro-batch), applies the same operators
 as the batch queries, and writes through an exactly-once sink (see
-:mod:`tessera.streaming.sinks`).  Progress -- source offsets and aggregation
+:mod:`tessera.plans.tables`).  Progress -- source offsets and aggregation
 state -- lives in a checkpoint folder, so a job stopped at any point resumes
 where it left off: no file is skipped and none is applied twice.
 
@@ -33,7 +33,7 @@ from tessera.operators import transactions as tx
 from tessera.operators.deliveries import latest_per_key
 from tessera.operators.readings import delay_micros
 from tessera.sources.raw_lines import BAD, GOOD, PURCHASE_FIELDS, parse_point_lines, parse_purchase_lines
-from tessera.streaming.sinks import BATCH, BatchLog, UpsertLog
+from tessera.plans.tables import BATCH, BatchLog, UpsertLog
 
 LINE_KEYS = ["file_name", "line_no"]
 

@@ -9,7 +9,7 @@ from tessera.functions.grid import GridSpec
 from tessera.operators import grid as grid_ops
 from tessera.operators import transactions as tx
 from tessera.streaming import jobs as sj
-from tessera.streaming.sinks import BatchLog, UpsertLog
+from tessera.plans.tables import BatchLog, UpsertLog
 
 SPEC = GridSpec(30, 30, 10)
 T0 = dt.datetime(2026, 3, 1)
