@@ -68,7 +68,9 @@ def amount_stats(
     per_text = df.select(key, amount, source).groupBy(key, "_text").agg(
         F.count(F.lit(1)).alias("_n"), F.sum(amount).alias("_s")
     )
-    total = F.sum("_s")
+    # Summing the partial sums would widen the decimal again; keep the type a
+    # single sum of the amount has.
+    total = F.sum("_s").cast(per_text.schema["_s"].dataType)
     return per_text.groupBy(key).agg(
         F.sum("_n").alias("n"),
         total.alias("total_transaction_amount"),
