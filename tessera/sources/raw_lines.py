@@ -63,45 +63,63 @@ def parse_purchase_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     the amount as written, and for bad lines ``reason``: the first check that
     failed, one of ``field_count``, ``trans_id``, ``cust_id``, ``amount`` or
     ``num_of_items``.
+
+    The work is staged in three projections -- fields, typed values, status --
+    so each field is unquoted and cast once per line rather than once per use.
     """
     text = drop_carriage_return(F.col(line))
+    fields = lines.withColumn("_text", text).withColumn("_fields", split_quoted(F.col("_text")))
     f = F.col("_fields")
-    tid_s, cid_s = unquote(F.get(f, 0)), unquote(F.get(f, 1))
-    amt_raw, desc = unquote(F.get(f, 2)), unquote(F.get(f, 4))
-    amt_s, items_s = F.trim(amt_raw), F.trim(unquote(F.get(f, 3)))
-    trans_id = F.when(_matches(tid_s, _INTEGER), tid_s.try_cast("long"))
-    cust_id = F.when(_matches(cid_s, _INTEGER), cid_s.try_cast("long"))
-    amount = F.when(_matches(amt_s, _PLAIN_DECIMAL), amt_s.try_cast("decimal(18,2)"))
-    items = F.when(_matches(items_s, _INTEGER), items_s.try_cast("int"))
-    good = (
-        (F.size(f) == 5)
-        & trans_id.isNotNull()
-        & ((cid_s == F.lit("")) | cust_id.isNotNull())
-        & amount.isNotNull()
-        & items.isNotNull()
+    fields = fields.select(
+        *lines.columns,
+        "_text",
+        F.size(f).alias("_n"),
+        unquote(F.get(f, 0)).alias("_tid"),
+        unquote(F.get(f, 1)).alias("_cid"),
+        unquote(F.get(f, 2)).alias("amount_text"),
+        F.trim(unquote(F.get(f, 3))).alias("_items"),
+        unquote(F.get(f, 4)).alias("_desc"),
     )
-    parsed = lines.withColumn("_text", text).withColumn("_fields", split_quoted(F.col("_text")))
-    status = F.when(F.col("_text") == F.lit(""), F.lit(EMPTY)).when(good, F.lit(GOOD)).otherwise(F.lit(BAD))
-    parsed = parsed.withColumn("status", status)
-    is_good = F.col("status") == F.lit(GOOD)
+    tid_s, cid_s, items_s = F.col("_tid"), F.col("_cid"), F.col("_items")
+    amt_s = F.trim(F.col("amount_text"))
+    typed = fields.select(
+        *lines.columns,
+        "_text",
+        "_n",
+        "_cid",
+        "_desc",
+        "amount_text",
+        F.when(_matches(tid_s, _INTEGER), tid_s.try_cast("long")).alias("_trans_id"),
+        F.when(_matches(cid_s, _INTEGER), cid_s.try_cast("long")).alias("_cust_id"),
+        F.when(_matches(amt_s, _PLAIN_DECIMAL), amt_s.try_cast("decimal(18,2)")).alias("_amount"),
+        F.when(_matches(items_s, _INTEGER), items_s.try_cast("int")).alias("_items_n"),
+    )
+    cust_ok = (F.col("_cid") == F.lit("")) | F.col("_cust_id").isNotNull()
     reason = (
-        F.when(F.col("status") != F.lit(BAD), F.lit(None).cast("string"))
-        .when(F.size(f) != 5, F.lit("field_count"))
-        .when(trans_id.isNull(), F.lit("trans_id"))
-        .when((cid_s != F.lit("")) & cust_id.isNull(), F.lit("cust_id"))
-        .when(amount.isNull(), F.lit("amount"))
-        .otherwise(F.lit("num_of_items"))
+        F.when(F.col("_n") != 5, F.lit("field_count"))
+        .when(F.col("_trans_id").isNull(), F.lit("trans_id"))
+        .when(~cust_ok, F.lit("cust_id"))
+        .when(F.col("_amount").isNull(), F.lit("amount"))
+        .when(F.col("_items_n").isNull(), F.lit("num_of_items"))
     )
-    return parsed.select(
+    checked = typed.select("*", F.when(F.col("_text") != F.lit(""), reason).alias("reason"))
+    status = (
+        F.when(F.col("_text") == F.lit(""), F.lit(EMPTY))
+        .when(F.col("reason").isNull(), F.lit(GOOD))
+        .otherwise(F.lit(BAD))
+    )
+    staged = checked.withColumn("status", status)
+    is_good = F.col("status") == F.lit(GOOD)
+    return staged.select(
         *lines.columns,
         "status",
-        reason.alias("reason"),
-        F.when(is_good, trans_id).alias("trans_id"),
-        F.when(is_good, cust_id).alias("cust_id"),
-        F.when(is_good, amount).alias("transaction_amount"),
-        F.when(is_good, items).alias("num_of_items"),
-        F.when(is_good, desc).alias("description"),
-        F.when(is_good, amt_raw).alias("amount_text"),
+        "reason",
+        F.when(is_good, F.col("_trans_id")).alias("trans_id"),
+        F.when(is_good, F.col("_cust_id")).alias("cust_id"),
+        F.when(is_good, F.col("_amount")).alias("transaction_amount"),
+        F.when(is_good, F.col("_items_n")).alias("num_of_items"),
+        F.when(is_good, F.col("_desc")).alias("description"),
+        F.when(is_good, F.col("amount_text")).alias("amount_text"),
     )
 
 
