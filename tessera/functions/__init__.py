@@ -1,0 +1 @@
+"""Column expressions: grid binning, text splitting and rendering, time and schema helpers."""

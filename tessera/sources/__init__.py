@@ -1,0 +1 @@
+"""Readers: Parquet tables, CSV and text files, raw landed lines, grid configurations, seeded points."""
