@@ -76,3 +76,21 @@ def test_cells_ranked_has_ranks_one_to_n(spark, data_root):
     top = g.grid_hotspots(spark, f"{data_root}/sf0.001").collect()
     by_rank = {r.rank: r.cell_id for r in ranked}
     assert all(by_rank[r.rank] == r.cell_id for r in top)
+
+
+def test_days_do_not_depend_on_the_session_time_zone(spark, data_root):
+    base = f"{data_root}/sf0.001"
+    original = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for tz in ["UTC", "America/Los_Angeles", "Asia/Kolkata"]:
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            results.append(
+                (
+                    sorted(tuple(r) for r in g.daily_hotspots(spark, base).collect()),
+                    sorted(tuple(r) for r in g.late_readings_by_day(spark, base).collect()),
+                )
+            )
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
+    assert results[0] == results[1] == results[2]
