@@ -153,3 +153,16 @@ def test_regions_equal_breadth_first_search(spark, data_root, folder):
     got = {r.cell_id: (r.region_id, r.region_size) for r in g.hotspot_regions(spark, base).collect()}
     want = {cx * 20 + cy + 1: (min(a * 20 + b + 1 for a, b in comps[(cx, cy)]), len(comps[(cx, cy)])) for cx, cy in hot}
     assert got == want
+
+
+def test_regions_on_a_long_winding_region(spark):
+    spec = GridSpec(200, 200, 10)
+    # A made-up serpentine path of hot cells plus a separate blob.
+    path = [(x, y) for y in (0, 3) for x in range(8)]
+    links = [(7, 1), (7, 2)]
+    hot = set(path) | set(links) | {(2, 6), (3, 6)}
+    df = spark.createDataFrame([(cx * 20 + cy + 1, cx, cy) for cx, cy in hot], "cell_id long, cx long, cy long")
+    got = {r.cell_id: (r.region_id, r.region_size) for r in connected_regions(df, spec).collect()}
+    comps = _bfs_regions(hot)
+    want = {cx * 20 + cy + 1: (min(a * 20 + b + 1 for a, b in comps[(cx, cy)]), len(comps[(cx, cy)])) for cx, cy in hot}
+    assert got == want
