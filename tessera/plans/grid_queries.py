@@ -265,6 +265,17 @@ def daily_hotspots(spark: SparkSession, base: str) -> DataFrame:
     return top.select("day", "rank", "cell_id", "point_count", "neighbour_mean", "rdi")
 
 
+def hotspot_persistence(spark: SparkSession, base: str) -> DataFrame:
+    """Per coarse cell: on how many UTC days it is among that day's ten highest RDIs, and its best rank."""
+    daily = daily_hotspots(spark, base)
+    return daily.groupBy("cell_id").agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.min("rank").alias("best_rank"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+    )
+
+
 def hotspot_regions(spark: SparkSession, base: str) -> DataFrame:
     """Connected regions of hot coarse cells (RDI at least 1.5), diagonals connecting."""
     hot = _density(_points(spark, base), COARSE).filter(F.col("rdi") >= HOT_RDI)
