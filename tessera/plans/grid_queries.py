@@ -132,6 +132,15 @@ def cell_density(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def cell_density_closed(spark: SparkSession, base: str) -> DataFrame:
+    """RDI of every coarse cell from closed-cell counts, border points weighing in every cell they touch."""
+    matched = grid_ops.assign_closed_cells(_points(spark, base).select("x", "y"), COARSE)
+    counts = matched.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("point_count"))
+    return dens.relative_density(counts, COARSE).select(
+        "cell_id", "cx", "cy", "point_count", "degree", "neighbour_mean", "rdi"
+    )
+
+
 def cells_ranked(spark: SparkSession, base: str) -> DataFrame:
     """All occupied coarse cells ranked by RDI."""
     return dens.rank_cells(_density(_points(spark, base), COARSE)).select(*RANKED_COLUMNS)
