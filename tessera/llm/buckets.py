@@ -24,7 +24,7 @@ BLOCK_ROWS = 2048
 
 
 def in_bins(members: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """``members`` (``key``, ``id``) as ``bin, unit, block, own, id``.
+    """``members`` (``key``, ``id``) as ``bin, unit, key, block, own, id``.
 
     Buckets of one member are left out.  Rows of equal ``unit`` are to be
     compared: all of them if ``own``, else those whose ``block`` differs.
@@ -39,6 +39,7 @@ def in_bins(members: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
         .select("key", "id", "block", other.alias("other"))
         .select(
             F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("unit"),
+            "key",
             "block",
             (F.col("block") == F.col("other")).alias("own"),
             "id",

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, mixing, pseudonyms, quality, simhash, toxicity
+from tessera.llm import bpe, embeddings, mixing, pivots, pseudonyms, quality, simhash, toxicity
 from tessera.llm.labelled import held_out
+from tessera.llm.vectors import is_sound
 from tessera.sources.tables import read_table
 
 
@@ -67,3 +68,22 @@ def pseudonymised_documents(spark: SparkSession, base: str, key: str = "tessera"
     """Every document with its personal data replaced by pseudonyms of the same format."""
     new = pseudonyms.pseudonymised(F.col("text"), key).alias("new")
     return read_table(spark, base, "documents").select("doc_id", new).select("doc_id", "new.*")
+
+
+def embedding_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Each vector's number of near-duplicates and its group of them."""
+    found = embeddings.near_duplicates(read_table(spark, base, "embeddings"))
+    return found.select(
+        "vec_id",
+        "n_links",
+        F.col("component").alias("component_id"),
+        (F.col("vec_id") == F.col("component")).alias("kept"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 best partners, by whole-number inner product, of every twentieth vector id."""
+    scaled = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")))
+    sound = F.when(is_sound(F.col("embedding")), scaled)
+    vectors = read_table(spark, base, "embeddings").select("vec_id", sound.alias("vector"))
+    return pivots.top_inner_products(vectors, F.col("vec_id") % 20 == 0, 20)
