@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, embeddings, mixing, pivots, pseudonyms, quality, simhash, toxicity
+from tessera.llm import bpe, embeddings, mixing, pivots, pseudonyms, quality, sharding, simhash, toxicity
 from tessera.llm.labelled import held_out
 from tessera.llm.vectors import is_sound
 from tessera.sources.tables import read_table
@@ -87,3 +87,17 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     sound = F.when(is_sound(F.col("embedding")), scaled)
     vectors = read_table(spark, base, "embeddings").select("vec_id", sound.alias("vector"))
     return pivots.top_inner_products(vectors, F.col("vec_id") % 20 == 0, 20)
+
+
+def document_shards(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's place in 16 shards of near-equal size."""
+    placed = sharding.shard(read_table(spark, base, "documents"))
+    return placed.select(
+        F.col("id").alias("doc_id"),
+        "size",
+        F.col("crc32").alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
