@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, embeddings, mixing, pivots, pseudonyms, quality, sharding, simhash, toxicity
+from tessera.llm import (
+    bpe,
+    embeddings,
+    mixing,
+    passages,
+    pivots,
+    pseudonyms,
+    quality,
+    sharding,
+    simhash,
+    toxicity,
+)
 from tessera.llm.labelled import held_out
 from tessera.llm.vectors import is_sound
 from tessera.sources.tables import read_table
@@ -101,3 +112,8 @@ def document_shards(spark: SparkSession, base: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """The documents that share passages with others, where, and which copies to remove."""
+    return passages.repeated_passages(read_table(spark, base, "documents")).withColumnRenamed("id", "doc_id")
