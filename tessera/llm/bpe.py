@@ -16,11 +16,15 @@ import base64
 import hashlib
 import os
 import re
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 #: How the rank files' vocabularies split text before merging.
@@ -29,6 +33,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 LEAF = 1 << 16
 #: Characters on either side of a cut that are encoded anew at first.
 WINDOW = 64
+_SLICE = 256
 _SAFE = re.compile(r"(?<=\S)[ \n]")
 
 
@@ -113,25 +118,31 @@ def round_trip(spark: SparkSession, text: Column, ranks: dict[bytes, int]) -> Co
     return digests(text)
 
 
-def token_ids(spark: SparkSession, text: Column, ranks: dict[bytes, int]) -> Column:
-    """The token ids of a text column as an array; a null gives an empty one."""
-    shared = spark.sparkContext.broadcast(ranks)
-
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
-        codec = Codec(shared.value)
-        return pd.Series([codec.encode(t or "") for t in texts], dtype=object)
-
-    return ids(text)
+def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` with ``ids, n_tokens, decodes`` in place of their text.
 
+    ``decodes`` says whether the ids give the text's bytes again.  A null is an
+    empty text.  Columns of ``docs`` that bear one of the new names are replaced.
+    Texts are taken up a few at a time, so the ids of one slice are held at once.
+    """
+    new = {"ids": pa.list_(pa.int32()), "n_tokens": pa.int64(), "decodes": pa.bool_()}
+    kept = [c for c in docs.columns if c != text_col and c not in new]
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
-def decoded_text(spark: SparkSession, ids: Column, ranks: dict[bytes, int]) -> Column:
-    """The text of a column of token ids; null gives an empty text."""
-    shared = spark.sparkContext.broadcast(ranks)
-
-    @F.pandas_udf("string")
-    def texts(lists: pd.Series) -> pd.Series:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(shared.value)
-        return pd.Series([codec.decode([] if i is None else list(i)).decode("utf-8", "replace") for i in lists])
-
-    return texts(ids)
+        for batch in batches:
+            for at in range(0, batch.num_rows, _SLICE):
+                part = batch.slice(at, _SLICE)
+                ids, sizes, same = [], [], []
+                for text in part.column(text_col).to_pylist():
+                    found = codec.encode(text or "")
+                    same.append(codec.decode(found) == (text or "").encode())
+                    sizes.append(len(found))
+                    ids.append(np.array(found, np.int32))
+                columns = [part.column(c) for c in kept]
+                columns += [pa.array(v, t) for v, t in zip((ids, sizes, same), new.values())]
+                yield pa.RecordBatch.from_arrays(columns, names=[*kept, *new])
+
+    schema = docs.select(*kept).schema.add("ids", ArrayType(IntegerType())).add("n_tokens", "long").add("decodes", "boolean")
+    return docs.select(*kept, text_col).mapInArrow(encode, schema)
