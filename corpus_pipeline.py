@@ -45,10 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text again."""
-    ranks = bpe.read_ranks()
-    coded = docs.select("doc_id", "source", bpe.token_ids(spark, F.col("text"), ranks).alias("ids"), "text")
-    same = bpe.decoded_text(spark, F.col("ids"), ranks) == F.coalesce("text", F.lit(""))
-    return coded.select("doc_id", "source", "ids", F.size("ids").alias("n_tokens"), same.alias("decodes"))
+    return bpe.encode_documents(docs.select("doc_id", "source", "text"), bpe.read_ranks())
 
 
 STAGES = [
