@@ -16,10 +16,10 @@ def split_fields(line: Column, sep: str = ",") -> Column:
     This is the classic ``String.split`` behaviour: ``'a,b,,'`` gives ``[a, b]``,
     ``',a'`` gives ``['', a]``, an empty line gives ``['']`` and a line made only
     of separators gives ``[]``.  Spark's ``split`` keeps trailing empties, so they
-    are stripped from the text first.
+    are stripped from the text first; a carriage return after them is text.
     """
     sep_re = _regex_quote(sep)
-    stripped = F.regexp_replace(line, f"({sep_re})+$", "")
+    stripped = F.regexp_replace(line, rf"({sep_re})+\z", "")
     only_seps = (F.length(line) > 0) & (F.length(stripped) == 0)
     return F.when(only_seps, F.array().cast("array<string>")).otherwise(F.split(stripped, sep_re, -1))
 
@@ -41,14 +41,14 @@ _FLOAT_SCALES = range(1, 18)
 def float32_text(v: Column) -> Column:
     """Shortest round-trip decimal text of a value as a 32-bit float, at least one fractional digit.
 
-    ``0.5``, ``1.0``, ``0.8888889``.  The first fixed-point rounding (HALF_UP,
-    scale 1, 2, ...) that parses back to the same float is the shortest such
+    ``0.5``, ``1.0``, ``0.8888889``.  The first fixed-point rounding (ties to
+    even, scale 1, 2, ...) that parses back to the same float is the shortest such
     text.  Values that need more places than tried fall back to Spark's own cast.
     """
     f = v.cast("float")
     exact = f.cast("double").cast("decimal(38,18)")
     candidates = []
     for scale in _FLOAT_SCALES:
-        text = F.round(exact, scale).cast("string")
+        text = F.bround(exact, scale).cast("string")
         candidates.append(F.when(text.cast("float") == f, text))
     return F.when(f.isNotNull(), F.coalesce(*candidates, f.cast("string")))

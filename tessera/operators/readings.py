@@ -15,10 +15,6 @@ from tessera.functions.grid import GridSpec, accepted, cell_id, cell_index
 
 MICROS_PER_SECOND = 1_000_000
 
-# Cell ids are below this bound (checked against the grid), and per-device
-# counts below 2**32, so both fit one long.
-_ID_SPAN = 1 << 31
-
 
 def delay_micros(received: str = "received_at", recorded: str = "recorded_at"):
     return F.unix_micros(F.col(received)) - F.unix_micros(F.col(recorded))
@@ -33,8 +29,6 @@ def source_cell_spread(points: DataFrame, spec: GridSpec, source: str = "source_
     figures are taken from those counts, so no device's rows are ever gathered in
     one place.
     """
-    if spec.n_cells >= _ID_SPAN:
-        raise ValueError("grid too large for the packed busiest-cell key")
     dims = spec.dims()
     ok = accepted(F.col("x"), F.col("y"), dims)
     cid = F.when(
@@ -44,17 +38,18 @@ def source_cell_spread(points: DataFrame, spec: GridSpec, source: str = "source_
     per_cell = points.select(F.col(source), cid.alias("cell_id")).groupBy(source, "cell_id").agg(
         F.count(F.lit(1)).alias("n")
     )
+    return spread_of_counts(per_cell, source)
+
+
+def spread_of_counts(per_cell: DataFrame, source: str = "source_id") -> DataFrame:
+    """The per-device figures of :func:`source_cell_spread` from ``source, cell_id, n`` rows."""
     placed = F.col("cell_id").isNotNull()
-    # The busiest cell as one long, count in the high bits and the complement of
-    # the cell id in the low ones, so a plain max (a fixed-width hash aggregate)
-    # finds the largest count and, among equals, the smallest id.
-    packed = F.col("n") * F.lit(_ID_SPAN) + (F.lit(_ID_SPAN - 1) - F.col("cell_id"))
-    best = F.max(F.when(placed, packed))
+    busiest = F.when(placed, F.struct("n", -F.col("cell_id")))
     return per_cell.groupBy(source).agg(
         F.sum("n").cast("long").alias("n_rows"),
         F.coalesce(F.sum(F.when(placed, F.col("n"))), F.lit(0)).cast("long").alias("n_accepted"),
         F.count_if(placed).cast("long").alias("n_cells"),
-        (F.lit(_ID_SPAN - 1) - best % F.lit(_ID_SPAN)).alias("top_cell"),
+        F.max_by("cell_id", busiest).alias("top_cell"),
     )
 
 

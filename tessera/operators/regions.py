@@ -23,8 +23,6 @@ from tessera.functions.grid import GridSpec
 from tessera.operators.grid import adjacency
 from tessera.plans.storage import shared_root
 
-MAX_ROUNDS = 10_000
-
 
 def connected_regions(hot: DataFrame, spec: GridSpec) -> DataFrame:
     """``cell_id, region_id, region_size`` for each cell of ``hot`` (``cell_id, cx, cy``).
@@ -40,7 +38,7 @@ def connected_regions(hot: DataFrame, spec: GridSpec) -> DataFrame:
         .checkpoint()
     )
     labels = cells.select("cell_id", F.col("cell_id").alias("region_id")).checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while True:
         offered = edges.join(labels, "cell_id").select(
             F.col("neighbour_id").alias("cell_id"), F.col("region_id").alias("offer")
         )
@@ -61,7 +59,5 @@ def connected_regions(hot: DataFrame, spec: GridSpec) -> DataFrame:
         labels = updated
         if changed.isEmpty():
             break
-    else:
-        raise RuntimeError("region labels did not converge")
     sizes = labels.groupBy("region_id").agg(F.count(F.lit(1)).alias("region_size"))
     return labels.join(sizes, "region_id").select("cell_id", "region_id", "region_size")

@@ -17,29 +17,31 @@ from pyspark.sql import functions as F
 
 GOOD, EMPTY, BAD, HEADER = "good", "empty", "bad", "header"
 
-# A comma with an even number of double quotes after it lies outside quotes.
-_COMMA_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
-# Field shapes.
-_INTEGER = r"^-?[0-9]+$"
-_PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]{0,2})?$"
-_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Field shapes.  They end with \z, since $ also matches before a final line terminator.
+_INTEGER = r"^-?[0-9]+\z"
+_PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]{0,2})?\z"
+_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 PURCHASE_FIELDS = ["trans_id", "cust_id", "transaction_amount", "num_of_items", "description"]
 
 
 def drop_carriage_return(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def split_quoted(line: Column) -> Column:
     """Split on commas outside double quotes, keeping any quotes (see :func:`unquote`).
 
-    Lines without a quote take the plain split, so the quote-aware pattern only
-    runs where it can matter.
+    Quotes are paired from the left; a last one without a partner opens a quoted
+    part that runs to the end.  Between quotes every second part lies outside them:
+    only there do commas become line breaks, at which the line, which has none of
+    its own, is then split.  The work is linear in the line's length.
     """
-    return F.when(line.contains('"'), F.split(line, _COMMA_OUTSIDE_QUOTES, -1)).otherwise(F.split(line, ",", -1))
+    parts = F.transform(
+        F.split(line, '"', -1), lambda part, i: F.when(i % 2 == 0, F.translate(part, ",", "\n")).otherwise(part)
+    )
+    return F.when(line.contains('"'), F.split(F.array_join(parts, '"'), "\n", -1)).otherwise(F.split(line, ",", -1))
 
 
 def unquote(field: Column) -> Column:
