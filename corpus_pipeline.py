@@ -23,10 +23,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates; one of its rows if repeated."""
-    groups = simhash.near_duplicates(docs)
-    others = groups.filter("id != component").select(F.col("id").alias("doc_id")).distinct().checkpoint()
-    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    """The document with the smallest id of each group of near-duplicates; one of its rows if repeated.
+
+    Rows that share an id but not a text are documents of their own, as are rows
+    without an id, which come after all others.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("content"))
+    keyed = docs.withColumn("_key", key)
+    groups = simhash.near_duplicates(keyed, "_key")
+    others = groups.filter("id != component").select(F.col("id").alias("_key")).distinct().checkpoint()
+    return keyed.join(others, "_key", "left_anti").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -37,9 +43,14 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, base: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents as often as the mix of sources by weight uses them, some twice and some not at all."""
-    times = mixing.mix(docs).filter("times > 0").select(F.col("id").alias("doc_id"), "times").checkpoint()
-    copies = docs.join(times, "doc_id").withColumn("times", F.explode(F.sequence(F.lit(1), F.col("times"))))
+    """Documents as often as the mix of sources by weight uses them, some twice and some not at all.
+
+    Repeated rows are used alike.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "source", "text"))
+    mixed = mixing.mix(keyed, "_key").filter("times > 0")
+    times = mixed.groupBy(F.col("id").alias("_key")).agg(F.max("times").alias("_times")).checkpoint()
+    copies = keyed.join(times, "_key").withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("_times"))))
     return copies.select(*docs.columns)
 
 

@@ -16,7 +16,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int, v
 
     They are taken in the order of a hash of their ids, so the sample is random
     but repeatable.  ``value`` is an expression over ``docs``; it should be small,
-    since the rows are returned to the driver.  The sampled labels are at most
+    since the rows are returned to the driver, one for each id and label however
+    often a document is repeated.  The sampled labels are at most
     ``most`` rows and are broadcast, so texts are not shuffled.
     """
     chosen = (
@@ -26,5 +27,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int, v
         .limit(most)
     )
     matched = docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["_id"])
-    rows = matched.select("_id", F.col("_label").alias("label"), value.alias("value")).collect()
+    valued = matched.select("_id", F.col("_label").alias("label"), value.alias("value"))
+    rows = valued.groupBy("_id", "label").agg(F.min("value").alias("value")).collect()
     return sorted(rows, key=lambda r: (r["_id"], r["label"]))
