@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.grid import GridSpec, rejection_reason
@@ -23,6 +23,7 @@ from tessera.operators import transactions as tx
 from tessera.plans import tables
 from tessera.plans.grid_queries import COARSE, FINE, TOP_K
 from tessera.plans.storage import new_work_dir
+from tessera.sources.files import read_numbered_lines
 from tessera.sources.grid_specs import load_specs
 from tessera.sources.raw_lines import BAD, EMPTY, GOOD, HEADER, PURCHASE_FIELDS, parse_point_lines, parse_purchase_lines
 from tessera.sources.tables import read_table
@@ -40,11 +41,11 @@ class Ingested:
     counts: DataFrame
 
 
-def _write_parsed(parsed: DataFrame, root: str) -> DataFrame:
+def _write_parsed(parsed: DataFrame, root: str, by: tuple[str, ...] = ("status",)) -> DataFrame:
     """Write the parse once, partitioned by status; the raw text is kept only for bad lines."""
     path = f"{root}/parsed"
     slim = parsed.withColumn("line", F.when(F.col("status") == BAD, F.col("line")))
-    slim.write.mode("errorifexists").partitionBy("status").parquet(path)
+    slim.write.mode("errorifexists").partitionBy(*by).parquet(path)
     return parsed.sparkSession.read.parquet(path)
 
 
@@ -59,9 +60,21 @@ def _line_counts(parsed: DataFrame) -> DataFrame:
     )
 
 
-def ingest_purchase_lines_job(lines: DataFrame, root: str) -> Ingested:
-    """Type transaction lines by position; quarantine bad ones; report line counts."""
-    written = _write_parsed(parse_purchase_lines(lines.select("file_name", "line_no", "line")), root)
+def business_day(file_name: Column) -> Column:
+    """The date after ``dt=`` in a landed file's name; null if there is none."""
+    return F.regexp_extract(file_name, r"dt=(\d{4}-\d{2}-\d{2})", 1).try_cast("date")
+
+
+def ingest_purchase_lines_job(lines: DataFrame, root: str, by_day: bool = False) -> Ingested:
+    """Type transaction lines by position; quarantine bad ones; report line counts.
+
+    ``by_day`` also partitions what is written by the ``day`` of the files' names.
+    """
+    parsed = parse_purchase_lines(lines.select("file_name", "line_no", "line"))
+    if by_day:
+        written = _write_parsed(parsed.withColumn("day", business_day(F.col("file_name"))), root, ("status", "day"))
+    else:
+        written = _write_parsed(parsed, root)
     typed = written.filter(F.col("status") == GOOD).select(*LINE_KEYS, *PURCHASE_FIELDS, "amount_text")
     quarantine = written.filter(F.col("status") == BAD).select(*LINE_KEYS, "line", "reason")
     counts = tables.write_table(_line_counts(written), f"{root}/counts")
@@ -114,13 +127,13 @@ def ingest_rejections(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def transaction_job_run(lines: DataFrame, root: str) -> dict[str, DataFrame]:
+def transaction_job_run(lines: DataFrame, root: str, by_day: bool = False) -> dict[str, DataFrame]:
     """The transaction job: parse, count, T1 to T5, and the low-share customers (T6).
 
     Every result is written as a table under ``root``; the returned readers are
     keyed ``count, t1, t2, t3, t4, t5, t6``.
     """
-    ingested = ingest_purchase_lines_job(lines, f"{root}/ingest")
+    ingested = ingest_purchase_lines_job(lines, f"{root}/ingest", by_day)
     rows = ingested.typed.select(*PURCHASE_FIELDS)
     out = {"count": tables.write_table(rows.agg(F.count(F.lit(1)).alias("row_count")), f"{root}/count")}
     # T4 is a subset of T1, and T2 an aggregate of it: both read the written T1.
@@ -151,6 +164,33 @@ def transaction_job(spark: SparkSession, base: str) -> DataFrame:
     return out["t6"]
 
 
+def transaction_files_job(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Run the transaction job over the text files below ``folder`` and report each business day.
+
+    Typed lines, quarantine and all results of the job are written under ``root``.
+    One row per day named by the files: files, lines by status, and over the good
+    lines the sales, the purchases at either threshold and the customers.
+    """
+    transaction_job_run(read_numbered_lines(spark, folder), root, by_day=True)
+    status, amount = F.col("status"), F.col("transaction_amount")
+    days = (
+        spark.read.parquet(f"{root}/ingest/parsed")
+        .groupBy(F.col("day").cast("date").alias("day"))
+        .agg(
+            F.count_distinct("file_name").alias("n_files"),
+            F.count(F.lit(1)).alias("n_lines"),
+            F.count_if(status == EMPTY).alias("n_empty"),
+            F.count_if(status == GOOD).alias("n_good"),
+            F.count_if(status == BAD).alias("n_bad"),
+            F.sum(F.when(status == GOOD, amount)).alias("total_amount"),
+            F.count_if((status == GOOD) & (amount >= tx.LOW)).alias("n_at_least_200"),
+            F.count_if((status == GOOD) & (amount >= tx.HIGH)).alias("n_at_least_600"),
+            F.count_distinct(F.when(status == GOOD, F.col("cust_id"))).alias("n_customers"),
+        )
+    )
+    return tables.write_table(days, f"{root}/days")
+
+
 def grid_job_run(lines: DataFrame, spec: GridSpec, root: str, style: str, k: int = TOP_K) -> dict[str, DataFrame]:
     """The grid job: parse point lines, bin, score, and write the top-``k`` report.
 

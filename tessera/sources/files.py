@@ -9,8 +9,9 @@ null and the row is kept (Spark's permissive mode); use the raw-line parsers in
 from __future__ import annotations
 
 from collections.abc import Iterable
+from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,6 +79,40 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
 
 
+def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the text files below ``folder``: ``file_name, line_no, line``.
+
+    ``file_name`` is the path below the folder and ``line_no`` counts from 1.  Only
+    a newline ends a line.  Files are read in blocks by many tasks: a line's number
+    is its place in its block plus the lines of the file's blocks before, so no task
+    sorts or sees a whole file.  Files whose names begin with ``_`` or ``.`` are not
+    read.
+    """
+    meta = F.col("_metadata")
+    # ids grow by one from line to line inside a task, and so inside a block
+    placed = (
+        spark.read.option("lineSep", "\n")
+        .option("recursiveFileLookup", "true")
+        .text(folder)
+        .select(
+            meta["file_path"].alias("path"),
+            meta["file_block_start"].alias("block"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("line"),
+        )
+    )
+    blocks = placed.groupBy("path", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("lines"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = blocks.withColumn("before", F.coalesce(F.sum("lines").over(earlier), F.lit(0))).drop("lines")
+    root = urlsplit(folder).path.rstrip("/") + "/"
+    path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    return placed.join(before, ["path", "block"]).select(
+        F.substring(path, F.instr(path, root) + len(root), F.length(path)).alias("file_name"),
+        (F.col("before") + F.col("place") - F.col("first") + 1).alias("line_no"),
+        "line",
+    )
+
+
 def from_values(spark: SparkSession, values: Iterable, schema: str | T.StructType) -> DataFrame:
     """A table from local values, for small fixed inputs such as configurations."""
     return spark.createDataFrame(list(values), schema)

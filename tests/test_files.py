@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from tessera.operators import transactions as tx
-from tessera.sources.files import from_values, read_lines, read_points, read_transactions
+from tessera.sources.files import from_values, read_lines, read_numbered_lines, read_points, read_transactions
 
 
 def _write_text(spark, lines, folder):
@@ -47,3 +48,26 @@ def test_text_lines_and_values(spark, scratch):
     assert sorted(r.line for r in lines.collect()) == ["", "a,b", "c"]
     assert lines.filter(F.col("file_name").contains("part-")).count() == 3
     assert [r.value for r in from_values(spark, [(1,), (2,)], "value int").collect()] == [1, 2]
+
+
+def test_lines_are_numbered_across_blocks(spark, scratch):
+    # Made-up lines: blank, with carriage returns, beyond ASCII, and a last one without a newline.
+    long = [f"line {i} é" * (i % 7) + "\r" * (i % 3) for i in range(5000)]
+    files = {"dt=2026-01-02/a b+c%20.txt": long, "one.csv": ["", "x\ry", "", "last"], "empty.txt": []}
+    for name, lines in files.items():
+        path = Path(scratch, "in", name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes("\n".join(lines).encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        found = read_numbered_lines(spark, f"{scratch}/in")
+        rows = sorted(map(tuple, found.collect()))
+        one = found.filter("file_name = 'one.csv' and line_no = 2").select("line").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    last = files["dt=2026-01-02/a b+c%20.txt"]
+    if not last[-1]:
+        last.pop()
+    assert rows == sorted((name, i + 1, line) for name, lines in files.items() for i, line in enumerate(lines))
+    assert [r.line for r in one] == ["x\ry"]
