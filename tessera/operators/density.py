@@ -137,12 +137,12 @@ def neighbour_edges(
     grids scored side by side.
 
     The scored cells are broadcast when the grid bounds their number below
-    :data:`BROADCAST_CELL_LIMIT`: ``spec.n_cells`` for one grid, or
-    ``max_cells`` (the sum over the grids) when ``spec`` holds per-row columns.
+    :data:`BROADCAST_CELL_LIMIT`: ``spec.n_cells`` for a single grid, or
+    ``max_cells``, the sum over the grids, when ``keys`` tells several apart.
     Otherwise Spark chooses the join.
     """
     dims = _dims(spec)
-    bound = spec.n_cells if isinstance(spec, GridSpec) else max_cells
+    bound = spec.n_cells if isinstance(spec, GridSpec) and not keys else max_cells
     edges = adjacency(top, dims).drop("ncx", "ncy")
     lookup = density.select(
         *keys,

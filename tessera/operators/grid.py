@@ -84,13 +84,13 @@ def assign_cells(
     spec: GridSpec | GridDims,
     x: str = "x",
     y: str = "y",
-    on_invalid: str = "drop",
+    on_invalid: str = "error",
 ) -> DataFrame:
     """Half-open cell of every point: input columns plus ``cx, cy, cell_id``.
 
-    ``on_invalid="drop"`` leaves out points outside the binning domain (see
-    :func:`invalid_points` to keep them); ``"error"`` fails the query on the first
-    such point.  The guard sits inside ``cx`` itself, so the optimizer cannot
+    A point outside the binning domain fails the query, unless
+    ``on_invalid="drop"`` leaves such points out (see :func:`invalid_points` to
+    keep them).  The guard sits inside ``cx`` itself, so the optimizer cannot
     prune it away.
     """
     if on_invalid not in ON_INVALID:

@@ -30,14 +30,14 @@ def connected_regions(hot: DataFrame, spec: GridSpec) -> DataFrame:
     ``region_id`` is the smallest cell id in the region.
     """
     shared_root(hot.sparkSession)
-    cells = hot.select("cell_id", "cx", "cy")
+    cells = hot.select("cell_id", "cx", "cy").checkpoint()  # scored once for links and labels
     edges = (
         adjacency(cells, spec.dims())
         .select("cell_id", "neighbour_id")
         .join(cells.select(F.col("cell_id").alias("neighbour_id")), "neighbour_id", "inner")
         .checkpoint()
     )
-    labels = cells.select("cell_id", F.col("cell_id").alias("region_id")).checkpoint()
+    labels = cells.select("cell_id", F.col("cell_id").alias("region_id"))
     while True:
         offered = edges.join(labels, "cell_id").select(
             F.col("neighbour_id").alias("cell_id"), F.col("region_id").alias("offer")

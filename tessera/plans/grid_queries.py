@@ -10,10 +10,12 @@ lazy DataFrame.  The grids are fixed configurations:
 
 from __future__ import annotations
 
+from math import gcd
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.grid import X_MAJOR, Y_MAJOR, GridDims, GridSpec, accepted, cell_index
+from tessera.functions.grid import X_MAJOR, Y_MAJOR, GridDims, GridSpec, accepted, cell_index, int_div, truncate
 from tessera.functions.timefmt import utc_day
 from tessera.operators import density as dens
 from tessera.operators import grid as grid_ops
@@ -48,7 +50,7 @@ def _points(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _density(points: DataFrame, spec: GridSpec, empty_neighbours: str = "zero") -> DataFrame:
-    assigned = grid_ops.assign_cells(points.select("x", "y"), spec)
+    assigned = grid_ops.assign_cells(points.select("x", "y"), spec, on_invalid="drop")
     return dens.relative_density(grid_ops.cell_counts(assigned), spec, empty_neighbours=empty_neighbours)
 
 
@@ -89,7 +91,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 def point_cells(spark: SparkSession, base: str) -> DataFrame:
     """The half-open coarse cell of every accepted point."""
     pts = _points(spark, base).select("point_id", "x", "y")
-    return grid_ops.assign_cells(pts, COARSE).select("point_id", "cx", "cy", "cell_id")
+    return grid_ops.assign_cells(pts, COARSE, on_invalid="drop").select("point_id", "cx", "cy", "cell_id")
 
 
 def invalid_points(spark: SparkSession, base: str) -> DataFrame:
@@ -112,7 +114,7 @@ def point_cells_closed(spark: SparkSession, base: str) -> DataFrame:
 
 def cell_counts(spark: SparkSession, base: str) -> DataFrame:
     """Points per occupied coarse cell."""
-    assigned = grid_ops.assign_cells(_points(spark, base).select("x", "y"), COARSE)
+    assigned = grid_ops.assign_cells(_points(spark, base).select("x", "y"), COARSE, on_invalid="drop")
     return grid_ops.cell_counts(assigned).select("cell_id", "cx", "cy", "point_count")
 
 
@@ -194,30 +196,39 @@ def hotspot_points(spark: SparkSession, base: str) -> DataFrame:
     """
     pts = _points(spark, base)
     top = dens.hotspots(_density(pts, COARSE), TOP_K).select("cell_id", "rank")
-    assigned = grid_ops.assign_cells(pts.select("point_id", "source_id", "recorded_at", "x", "y"), COARSE)
+    assigned = grid_ops.assign_cells(pts.select("point_id", "source_id", "recorded_at", "x", "y"), COARSE, on_invalid="drop")
     return assigned.join(F.broadcast(top), "cell_id").select("point_id", "source_id", "recorded_at", "cell_id", "rank")
 
 
 def _density_per_spec(spark: SparkSession, base: str) -> tuple[DataFrame, list, GridDims]:
-    """All grids of ``grid_specs`` scored side by side from one pass over the points.
+    """All grids of ``grid_specs`` scored side by side from one count of the points.
 
-    Each point is paired with every configuration by exploding the list of
-    configuration indexes (a handful of rows per point, combined map-side at
-    once); rows carry only the index, ``spec_idx``, and each grid's parameters
-    are looked up from it as literals.
+    Points are counted once in squares that divide the cells of every grid: the
+    side is the greatest common divisor of the cell sizes, so all points of a
+    square fall into the same cell of each grid.  Only these counts are paired with
+    the configurations.  Rows carry the configuration's index, ``spec_idx``, from
+    which the grid's parameters are looked up as literals.
     """
     specs = load_specs(read_table(spark, base, "grid_specs"))
     if not specs:
         raise ValueError("grid_specs holds no configuration")
     idx = F.col("spec_idx")
     dims = indexed_dims(specs, idx)
-    pts = _points(spark, base).select("x", "y", F.explode(F.array(*[F.lit(i) for i in range(len(specs))])).alias("spec_idx"))
-    assigned = pts.filter(accepted(F.col("x"), F.col("y"), dims)).select(
+    side = F.lit(gcd(*[s.grid.cell_size for s in specs])).cast("long")
+    squares = (
+        _points(spark, base)
+        .select(*[(int_div(truncate(F.col(v)), side) * side).cast("double").alias(v) for v in ("x", "y")])
+        .groupBy("x", "y")
+        .agg(F.count(F.lit(1)).alias("points"))
+    )
+    paired = squares.select("*", F.explode(F.array(*[F.lit(i) for i in range(len(specs))])).alias("spec_idx"))
+    assigned = paired.filter(accepted(F.col("x"), F.col("y"), dims)).select(
         "spec_idx",
         cell_index(F.col("x"), dims.nx, dims.cell_size).alias("cx"),
         cell_index(F.col("y"), dims.ny, dims.cell_size).alias("cy"),
+        "points",
     )
-    counts = assigned.groupBy("spec_idx", "cx", "cy").agg(F.count(F.lit(1)).alias("point_count"))
+    counts = assigned.groupBy("spec_idx", "cx", "cy").agg(F.sum("points").alias("point_count"))
     scored = dens.relative_density(counts, dims, keys=("spec_idx",))
     scored = scored.withColumn("spec_id", indexed_value(specs, idx, "spec_id")).withColumn(
         "top_k", indexed_value(specs, idx, "top_k")
@@ -267,7 +278,7 @@ def cell_density_per_spec(spark: SparkSession, base: str) -> DataFrame:
 def daily_hotspots(spark: SparkSession, base: str) -> DataFrame:
     """Per UTC day of recording, the ten coarse cells with the highest RDI that day."""
     pts = _points(spark, base).select("x", "y", utc_day(F.col("recorded_at")).alias("day"))
-    assigned = grid_ops.assign_cells(pts, COARSE)
+    assigned = grid_ops.assign_cells(pts, COARSE, on_invalid="drop")
     counts = grid_ops.cell_counts(assigned, keys=("day",))
     scored = dens.relative_density(counts, COARSE, keys=("day",))
     top = dens.hotspots_per_group(scored, ["day"], 10)
@@ -293,14 +304,14 @@ def hotspot_regions(spark: SparkSession, base: str) -> DataFrame:
 
 def density_smoothing(spark: SparkSession, base: str) -> DataFrame:
     """Coarse cell counts after five steps of 3 x 3 neighbourhood averaging, all 400 cells."""
-    assigned = grid_ops.assign_cells(_points(spark, base).select("x", "y"), COARSE)
+    assigned = grid_ops.assign_cells(_points(spark, base).select("x", "y"), COARSE, on_invalid="drop")
     smoothed = smooth_counts(spark, grid_ops.cell_counts(assigned), COARSE, steps=5)
     return smoothed.select("cell_id", "smoothed")
 
 
 def approx_heavy_cells(spark: SparkSession, base: str) -> DataFrame:
     """Fine cells holding about 0.2% or more of the accepted points, from mergeable summaries."""
-    assigned = grid_ops.assign_cells(_points(spark, base).select("x", "y"), FINE)
+    assigned = grid_ops.assign_cells(_points(spark, base).select("x", "y"), FINE, on_invalid="drop")
     heavy = heavy_hitters(assigned.select("cell_id"), "cell_id", HEAVY_SHARE)
     return heavy.select(F.col("key").alias("cell_id"), "est_count")
 
@@ -335,7 +346,7 @@ def source_hotspot_share(spark: SparkSession, base: str) -> DataFrame:
     """
     pts = _points(spark, base)
     top = dens.hotspots(_density(pts, COARSE), TOP_K).select("cell_id", F.lit(True).alias("in_top"))
-    placed = grid_ops.assign_cells(pts.select("source_id", "x", "y"), COARSE)
+    placed = grid_ops.assign_cells(pts.select("source_id", "x", "y"), COARSE, on_invalid="drop")
     joined = placed.join(F.broadcast(top), "cell_id", "left")
     counts = joined.groupBy("source_id").agg(
         F.count(F.lit(1)).alias("n_accepted"),

@@ -201,7 +201,7 @@ def grid_job_run(lines: DataFrame, spec: GridSpec, root: str, style: str, k: int
     ingested = ingest_point_lines_job(lines, f"{root}/ingest", spec)
     written = ingested.typed.sparkSession.read.parquet(f"{root}/ingest/parsed")
     rejected = written.filter(F.col("status") == OUT_OF_RANGE).select(*LINE_KEYS, "x", "y", "reason")
-    placed = grid_ops.assign_cells(ingested.typed, spec)
+    placed = grid_ops.assign_cells(ingested.typed, spec, on_invalid="drop")
     scored = dens.relative_density(grid_ops.cell_counts(placed), spec)
     top = dens.hotspots(scored, k).select("cell_id", "cx", "cy", "rdi", "rank")
     edges = dens.neighbour_edges(top, scored, spec)

@@ -127,22 +127,29 @@ def merge_purchases(incoming: DataFrame, table_root: str) -> DataFrame:
     The deliveries, reduced to the latest per transaction, are appended as one
     batch of a keyed log; the current table is the delivery with the greatest
     load time per transaction over all batches, so merging the same deliveries
-    again, or in another order, leaves it unchanged.  The cost of a merge follows
-    the incoming rows, not the table.
+    again, or in another order, leaves it unchanged.  Only deliveries newer than the
+    table's are written.
     """
     spark = incoming.sparkSession
     rows = incoming.select(*PURCHASE_COLUMNS)
     table = tables.UpsertLog(table_root, ["trans_id"], order="loaded_at")
-    table.append(latest_purchases(rows))
+    newest = latest_purchases(rows)
+    if table.log.committed_paths(spark):
+        stored = table.current(spark, rows.schema).select(F.col("trans_id").alias("_id"), F.col("loaded_at").alias("_at"))
+        known = F.col("trans_id").eqNullSafe(F.col("_id")) & (F.col("loaded_at") <= F.col("_at"))
+        newest = newest.join(stored, known, "left_anti")
+    table.append(newest)
     if table.batches_since_snapshot(spark) >= COMPACT_AFTER:
         table.compact(spark, rows.schema)
     return table.current(spark, rows.schema)
 
 
-def purchases_latest(spark: SparkSession, base: str) -> DataFrame:
-    """Upsert all deliveries into a fresh current table keyed by ``trans_id`` and return it."""
-    root = new_work_dir(spark, "purchases_latest")
-    return merge_purchases(_purchases(spark, base), root)
+def purchases_latest(spark: SparkSession, base: str, table_root: str | None = None) -> DataFrame:
+    """Upsert all deliveries into the current table at ``table_root``, keyed by ``trans_id``, and return it.
+
+    Without a path the table is a new one.
+    """
+    return merge_purchases(_purchases(spark, base), table_root or new_work_dir(spark, "purchases_latest"))
 
 
 def customer_profile(spark: SparkSession, base: str) -> DataFrame:

@@ -196,7 +196,7 @@ class CellCounts(_UpsertAggregate):
         self.spec = spec
 
     def aggregate(self, stream):
-        placed = grid_ops.assign_cells(stream.select("x", "y"), self.spec)
+        placed = grid_ops.assign_cells(stream.select("x", "y"), self.spec, on_invalid="drop")
         return grid_ops.cell_counts(placed)
 
 
@@ -223,7 +223,7 @@ class HourlyCellCounts(_UpsertAggregate):
 
     def aggregate(self, stream):
         on_time = stream.filter(~self._late())
-        placed = grid_ops.assign_cells(on_time.select("recorded_at", "x", "y"), self.spec)
+        placed = grid_ops.assign_cells(on_time.select("recorded_at", "x", "y"), self.spec, on_invalid="drop")
         # Readings arrive in delivery order, so nothing on time is older than the
         # newest event time minus the allowed delay; an hour's margin on top.
         watermarked = placed.withWatermark("recorded_at", f"{self.max_delay + 1} hours")

@@ -66,7 +66,7 @@ def test_quantiles_have_ranks_within_tolerance(spark, data_root, folder):
 def test_heavy_cells_guarantees(spark, data_root, folder):
     base = data_root / folder
     got = {r.cell_id: r.est_count for r in g.approx_heavy_cells(spark, str(base)).collect()}
-    placed = grid_ops.assign_cells(spark.read.parquet(f"{base}/points.parquet").select("x", "y"), g.FINE)
+    placed = grid_ops.assign_cells(spark.read.parquet(f"{base}/points.parquet").select("x", "y"), g.FINE, on_invalid="drop")
     exact = {r.cell_id: r.n for r in placed.groupBy("cell_id").agg(F.count("*").alias("n")).collect()}
     total = sum(exact.values())
     for cell, n in exact.items():
@@ -103,7 +103,7 @@ def test_kmeans_recovers_separated_clusters(spark):
 
 def test_kmeans_assigns_each_point_to_its_nearest_centre(spark, data_root):
     pts = spark.read.parquet(f"{data_root}/sf0.001/points.parquet").select("x", "y")
-    pts = grid_ops.assign_cells(pts, g.COARSE).select("x", "y")
+    pts = grid_ops.assign_cells(pts, g.COARSE, on_invalid="drop").select("x", "y")
     model, assigned = kmeans_clusters(pts, k=8, seed=42)
     centres = np.array(model.clusterCenters())
     rows = assigned.select("x", "y", "cluster").collect()

@@ -36,7 +36,7 @@ def _points(spark, counts):
 
 
 def _density(spark, counts, spec, empty="zero"):
-    placed = grid_ops.assign_cells(_points(spark, counts), spec)
+    placed = grid_ops.assign_cells(_points(spark, counts), spec, on_invalid="drop")
     return dens.relative_density(grid_ops.cell_counts(placed), spec, empty_neighbours=empty)
 
 
@@ -108,7 +108,7 @@ def test_strict_mode_passes_on_a_full_grid(spark):
 def test_half_open_binning_borders(spark, v, cell):
     spec = GridSpec(10000, 10000, 500)
     df = spark.createDataFrame([(float(v), 5.0)], "x float, y float")
-    rows = grid_ops.assign_cells(df, spec).collect()
+    rows = grid_ops.assign_cells(df, spec, on_invalid="drop").collect()
     assert (rows[0].cx if rows else None) == cell
 
 
@@ -117,7 +117,7 @@ def test_float32_border_value_changes_cell(spark):
     df = spark.createDataFrame([(499.99999, 5.0)], "x double, y double").select(
         F.col("x").cast("float").alias("x"), F.col("y").cast("float").alias("y")
     )
-    assert grid_ops.assign_cells(df, spec).first().cx == 1
+    assert grid_ops.assign_cells(df, spec, on_invalid="drop").first().cx == 1
 
 
 @pytest.mark.parametrize(
@@ -153,7 +153,7 @@ def test_invalid_points_modes(spark):
     spec = GridSpec(10000, 10000, 500)
     reasons = sorted(r.reason for r in grid_ops.invalid_points(df, spec).collect())
     assert reasons == ["nan", "null", "out_of_range", "out_of_range"]
-    assert grid_ops.assign_cells(df, spec).count() == 1
+    assert grid_ops.assign_cells(df, spec, on_invalid="drop").count() == 1
     with pytest.raises(Exception, match="outside the grid domain"):
         grid_ops.assign_cells(df, spec, on_invalid="error").collect()
 

@@ -42,12 +42,15 @@ def test_grid_job_quarantines_and_rejects(spark, data_root, scratch):
 
 
 def test_merge_is_idempotent_and_order_free(spark, data_root, scratch):
+    from tessera.plans.tables import UpsertLog
     from tessera.plans.transaction_queries import merge_purchases
 
     purchases = spark.read.parquet(f"{data_root}/odd/purchases.parquet")
     root = f"{scratch}/latest"
     first = _rows(merge_purchases(purchases, root))
     again = _rows(merge_purchases(purchases, root))
+    written = UpsertLog(root, ["trans_id"]).log.read(spark, purchases.schema)
+    assert written.count() == len(first)
     assert first == again
     halves = purchases.randomSplit([0.5, 0.5], seed=3)
     other = f"{scratch}/latest_halves"

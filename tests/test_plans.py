@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.plans import grid_queries as g
 from tessera.plans import line_queries as ln
@@ -68,8 +69,10 @@ def test_hotspot_points_broadcasts_only_the_top_cells(spark, base):
 
 
 def test_ranking_does_not_sort_in_one_partition(spark, base):
-    opt = g.cells_ranked(spark, base)._jdf.queryExecution().optimizedPlan().toString()
-    assert "RepartitionByExpression" in opt
+    ranks = g.cells_ranked(spark, base).groupBy(F.spark_partition_id().alias("part"))
+    parts = ranks.agg(F.min("rank").alias("low"), F.max("rank").alias("high"), F.count("rank").alias("rows")).collect()
+    assert len(parts) > 1
+    assert all(p.high - p.low + 1 == p.rows for p in parts)
 
 
 def test_report_scans_the_points_once(spark, base):
@@ -82,3 +85,8 @@ def test_report_scans_the_points_once(spark, base):
 
 def test_per_spec_ranking_limits_groups_before_the_shuffle(spark, base):
     assert "WindowGroupLimit" in plan(g.hotspots_per_spec(spark, base))
+
+
+def test_points_are_counted_before_grids_are_paired(spark, base):
+    text = plan(g.cell_density_per_spec(spark, base))
+    assert text.rindex("partial_count(1)") > text.rindex("Generate explode")

@@ -36,7 +36,7 @@ def test_adjacency_is_symmetric(spark, spec):
 
 def test_numberings_agree_on_cells(points):
     def scored(spec):
-        placed = grid_ops.assign_cells(points.select("x", "y"), spec)
+        placed = grid_ops.assign_cells(points.select("x", "y"), spec, on_invalid="drop")
         return {(r.cx, r.cy): (r.point_count, r.rdi) for r in dens.relative_density(grid_ops.cell_counts(placed), spec).collect()}
 
     assert scored(GridSpec(10000, 10000, 500, "x_major")) == scored(GridSpec(10000, 10000, 500, "y_major"))
@@ -44,7 +44,7 @@ def test_numberings_agree_on_cells(points):
 
 def test_repartitioning_changes_nothing(points):
     def report(df):
-        placed = grid_ops.assign_cells(df.select("x", "y"), g.COARSE)
+        placed = grid_ops.assign_cells(df.select("x", "y"), g.COARSE, on_invalid="drop")
         scored = dens.relative_density(grid_ops.cell_counts(placed), g.COARSE)
         return sorted(tuple(r) for r in dens.hotspots(scored, 50).collect())
 
@@ -54,7 +54,7 @@ def test_repartitioning_changes_nothing(points):
 def test_uniform_grid_has_rdi_one(spark):
     spec = GridSpec(50, 50, 10)
     rows = [(float(10 * cx + 5), float(10 * cy + 5)) for cx in range(5) for cy in range(5) for _ in range(4)]
-    placed = grid_ops.assign_cells(spark.createDataFrame(rows, "x float, y float"), spec)
+    placed = grid_ops.assign_cells(spark.createDataFrame(rows, "x float, y float"), spec, on_invalid="drop")
     rdis = {r.rdi for r in dens.relative_density(grid_ops.cell_counts(placed), spec).collect()}
     assert rdis == {1.0}
 

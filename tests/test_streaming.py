@@ -60,7 +60,7 @@ def test_cell_counts_survive_a_restart(spark, scratch):
     restarted.run(spark)
     got = {r.cell_id: r.point_count for r in job.current(spark).collect()}
     everything = spark.createDataFrame(first + second, POINT_SCHEMA)
-    want = {r.cell_id: r.point_count for r in grid_ops.cell_counts(grid_ops.assign_cells(everything, SPEC)).collect()}
+    want = {r.cell_id: r.point_count for r in grid_ops.cell_counts(grid_ops.assign_cells(everything, SPEC, on_invalid="drop")).collect()}
     assert got == want
 
 
