@@ -5,8 +5,8 @@ principle.  The 64 bits are dealt into parts, bits that tend to agree going into
 the same part, and each part gets a number of bits in which it may differ.  If
 those allowances plus the number of parts come to the distance sought plus one,
 two fingerprints within that distance agree on at least one part up to its
-allowance.  A dynamic programme picks the allowances that give the fewest rows
-and expected candidates.  Every fingerprint is filed under its part's value with
+allowance.  A dynamic programme picks the allowances that cost least in
+rows to move and candidates to compare.  Every fingerprint is filed under its part's value with
 each choice of allowed bits blanked out; members of a bucket are compared in
 full.  Equal fingerprints are one class from the start, so groups of copies cost
 no more than one document.
@@ -30,6 +30,8 @@ from tessera.llm.components import connected_components
 BITS = 64
 SHINGLE_WORDS = 4
 MAX_BITS = 4
+#: Comparisons of two fingerprints that take as long as filing one under one more mask.
+FILING = 50
 #: Shingles of a text whose bits are summed at a time.
 _CHUNK = 1 << 16
 
@@ -109,13 +111,13 @@ def _parts(rows: int, both: np.ndarray, count: int) -> list[list[int]]:
 
 
 def _cost(rows: int, differ: np.ndarray, allowed: int) -> float:
-    """Rows filed plus expected candidates for a part whose bits differ with these chances."""
+    """Filing plus expected comparisons for a part whose bits differ with these chances."""
     chance = np.zeros(allowed + 2)
     chance[0] = 1
     for p in differ:
         chance[1:] = chance[1:] * (1 - p) + chance[:-1] * p
         chance[0] *= 1 - p
-    return rows * comb(len(differ), allowed) + rows * rows / 2 * chance[: allowed + 1].sum()
+    return FILING * rows * comb(len(differ), allowed) + rows * rows / 2 * chance[: allowed + 1].sum()
 
 
 def plan_masks(rows: int, both: np.ndarray, max_bits: int) -> list[int]:
