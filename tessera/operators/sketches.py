@@ -2,19 +2,16 @@
 
 Distinct counts use Spark's HyperLogLog++ and quantiles its Greenwald-Khanna
 summaries, both merged map-side like any partial aggregate.  Heavy hitters use
-mergeable Misra-Gries summaries: each task keeps at most ``counters`` keys, and
-the summaries are added up in one small shuffle, so no exact per-key count of
-the whole input is ever formed.
+its frequent-items sketch: each task keeps a bounded number of keys and the sketches
+are merged, so no exact per-key count of the whole input is ever formed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from math import ceil
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def approx_distinct(df: DataFrame, column: str, rsd: float = 0.01, name: str = "distinct") -> DataFrame:
@@ -43,48 +40,22 @@ def approx_quantiles(
     return agg.select(*keys, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(quantiles)])
 
 
-def _summaries(column: str, counters: int):
-    """The per-partition summary function.
-
-    Everything it needs is defined inside it, so it is shipped to the Python
-    workers by value and runs without this package installed there.
-    """
-
-    def prune(counts: pd.Series) -> pd.Series:
-        # Misra-Gries reduction: subtract the (counters+1)-th largest count and
-        # drop the keys that fall to zero or below.
-        if len(counts) <= counters:
-            return counts
-        cut = counts.nlargest(counters + 1).iloc[-1]
-        reduced = counts - cut
-        return reduced[reduced > 0]
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = pd.Series(dtype="int64")
-        for batch in batches:
-            acc = acc.add(batch[column].value_counts(), fill_value=0).astype("int64")
-            if len(acc) > 4 * counters:
-                acc = prune(acc)
-        acc = prune(acc)
-        yield pd.DataFrame({"key": acc.index.astype("int64"), "count": acc.values.astype("int64")})
-
-    return summarize
-
-
-def heavy_hitters(df: DataFrame, column: str, min_share: float, counters: int = 4000) -> DataFrame:
+def heavy_hitters(df: DataFrame, column: str, min_share: float, counters: int = 65_536) -> DataFrame:
     """Keys holding at least about ``min_share`` of the non-null rows: ``key, est_count``.
 
-    With ``counters`` per summary, an estimate is at most ``N / (counters + 1)``
-    below the exact count and never above it, so every key with a share of at
-    least ``min_share + 1 / (counters + 1)`` is reported and none below
-    ``min_share``.
+    An estimate is never below the exact count and at most ``3.5 * N / counters``
+    above it, so every key with a share of at least ``min_share`` is reported, and
+    none whose share is below ``min_share - 3.5 / counters``.  ``min_share`` should be
+    well above ``3.5 / counters``.
     """
-    keys = df.select(F.col(column).cast("long").alias(column)).filter(F.col(column).isNotNull())
-    schema = T.StructType([T.StructField("key", T.LongType()), T.StructField("count", T.LongType())])
-    merged = keys.mapInPandas(_summaries(column, counters), schema).groupBy("key").agg(
-        F.sum("count").alias("est_count")
+    most = min(counters, ceil(2 / min_share)) if min_share else counters
+    found = (
+        df.select(F.col(column).cast("long").alias("key"))
+        .filter("key is not null")
+        .agg(F.expr(f"approx_top_k(key, {most}, {counters})").alias("top"), F.count(F.lit(1)).alias("rows"))
+    )
+    return (
+        found.select("rows", F.inline("top").alias("key", "est_count"))
+        .filter(F.col("est_count") >= F.col("rows") * F.lit(min_share))
+        .select("key", "est_count")
     )
-    # The row total comes from a plain count in the JVM, a scalar subquery over
-    # the same scan, so the Python summaries run only once.
-    total: Column = keys.agg(F.count(F.lit(1))).scalar()
-    return merged.filter(F.col("est_count") >= total * F.lit(min_share)).select("key", F.col("est_count").cast("long"))

@@ -216,6 +216,15 @@ def grid_job_run(lines: DataFrame, spec: GridSpec, root: str, style: str, k: int
     }
 
 
+def hotspot_files_job(spark: SparkSession, folder: str, root: str, spec: GridSpec = COARSE, style: str = "slash") -> DataFrame:
+    """Run the grid job over the text files of points below ``folder`` and return its report.
+
+    Each file begins with a header line.  Typed points, rejected lines and the report
+    are written under ``root``.
+    """
+    return grid_job_run(read_numbered_lines(spark, folder), spec, root, style)["report"]
+
+
 def _spec(spark: SparkSession, base: str, spec_id: int, fallback: GridSpec) -> GridSpec:
     for s in load_specs(read_table(spark, base, "grid_specs")):
         if s.spec_id == spec_id:

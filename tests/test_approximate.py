@@ -87,7 +87,7 @@ def test_heavy_hitters_bound_with_few_counters(spark):
     got = {r.key: r.est_count for r in heavy_hitters(df, "key", 0.0, counters).collect()}
     exact = {k: 1000 // (k + 1) for k in range(200)}
     for k, est in got.items():
-        assert exact[k] - n / (counters + 1) * 4 <= est <= exact[k]
+        assert exact[k] <= est <= exact[k] + 3.5 * n / counters
     assert 0 in got and 1 in got
 
 

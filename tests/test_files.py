@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from tessera.operators import transactions as tx
+from tessera.plans.jobs import hotspot_files_job
 from tessera.sources.files import from_values, read_lines, read_numbered_lines, read_points, read_transactions
 
 
@@ -71,3 +72,16 @@ def test_lines_are_numbered_across_blocks(spark, scratch):
         last.pop()
     assert rows == sorted((name, i + 1, line) for name, lines in files.items() for i, line in enumerate(lines))
     assert [r.line for r in one] == ["x\ry"]
+
+
+def test_grid_job_runs_from_text_files(spark, scratch):
+    # Made-up points: two files with differing headers, a bad line and a point outside the grid.
+    files = {"a.csv": "x,y\n" + "10,10\n" * 30 + "bad\n", "day/b.csv": "lon,lat\n510,20\n20,510\n510,510\n99999,1\n"}
+    for name, text in files.items():
+        path = Path(scratch, "grid", name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text)
+    for style in ("slash", "pairs"):
+        report = hotspot_files_job(spark, f"{scratch}/grid", f"{scratch}/out-{style}", style=style)
+        best = report.orderBy("rank").first() if "rank" in report.columns else report.orderBy(F.desc("rdi")).first()
+        assert report.count() == 4 and float(best["rdi"]) == 30.0

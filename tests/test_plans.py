@@ -24,7 +24,7 @@ def base(data_root):
 ALL_QUERIES = [
     g.point_cells, g.cell_counts, g.cell_density, g.cells_ranked, g.grid_hotspots, g.hotspot_report,
     g.hotspot_report_pairs, g.hotspot_neighbour_edges, g.hotspot_points, g.hotspots_per_spec, g.daily_hotspots,
-    g.source_cell_spread_query, g.late_readings_by_source, t.amount_stats_t2, t.low_share_customers_t6,
+    g.approx_heavy_cells, g.source_cell_spread_query, g.late_readings_by_source, t.amount_stats_t2, t.low_share_customers_t6,
     t.customer_profile, t.purchase_corrections, ln.line_tokens, ln.token_counts, ln.lines_head,
 ]
 
