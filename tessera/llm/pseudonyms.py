@@ -30,7 +30,8 @@ _NUMBERS = re.compile(
     r"|(?P<iso>\d{4}-\d{2}-\d{2})(?![\w-])"
     r"|(?P<ssn>\d{3}-\d{2}-\d{4})(?![\w-])"
     r"|(?P<dmy>\d{1,2}([/.])\d{1,2}\5\d{4})(?!\w)"
-    r"|(?P<phone>(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4})(?!\w)"
+    r"|(?P<phone>\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
+    r"|(?:1[ .-]?)?(?:\(\d{3}\)[ .-]?\d{3}|[2-9]\d\d[ .-][2-9]\d\d)[ .-]\d{4})(?!\w)"
     r"|(?P<card>\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w)"
     r"|(?P<abroad>\+[2-9]\d?(?:[ .-]?\(?\d{1,4}\)?){2,5})(?!\w)"
     r"|(?P<iban>[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)"
@@ -81,11 +82,13 @@ class Pseudonymiser:
         return _in_place(text, body + str(-_luhn(body + "0") % 10))
 
     def phone(self, text: str) -> str | None:
-        digits = re.sub(r"\D", "", text)[-10:]
-        area, exchange, line = int(digits[:3]) - 200, int(digits[3:6]) - 200, int(digits[6:])
-        rest, line = divmod(self.permute("phone", (area * 800 + exchange) * 10_000 + line, 6_400_000_000), 10_000)
-        new = f"{rest // 800 + 200}{rest % 800 + 200}{line:04}"
-        return _in_place(text, "1" * (sum(map(str.isdigit, text)) - 10) + new)
+        """Numbers that can be dialled stay so; others, such as those with area code 017, stay among themselves."""
+        digits = re.sub(r"\D", "", text)
+        new = digits[-10:]
+        while True:
+            new = f"{self.permute('phone', int(new), 10**10):010}"
+            if _dialled(new) == _dialled(digits[-10:]):
+                return _in_place(text, digits[:-10] + new)
 
     def abroad(self, text: str) -> str | None:
         digits = re.sub(r"\D", "", text)
@@ -175,6 +178,11 @@ def _in_place(text: str, new: str) -> str:
     return "".join(next(fresh) if c.isalnum() else c for c in text)
 
 
+def _dialled(digits: str) -> bool:
+    """Whether area code and exchange of a ten-digit phone number begin with 2 to 9."""
+    return digits[0] > "1" and digits[3] > "1"
+
+
 def _luhn(digits: str) -> int:
     """The Luhn sum modulo 10; 0 for a valid number."""
     return sum(sum(divmod(2 * int(d), 10)) if i % 2 else int(d) for i, d in enumerate(reversed(digits))) % 10
