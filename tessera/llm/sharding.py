@@ -5,9 +5,10 @@ words and rows, each as a share of what a shard may hold, and goes to the shard
 where its dot product with the capacity left is highest; large groups go first.
 
 Groups are dealt at random into bins that are packed at the same time, each filling
-all shards evenly, so the shards are even as a whole.  A group that would leave its
-bin uneven and is large beside a whole shard, such as one text that a third of all
-documents repeat, is packed in parts.
+all shards evenly, so the shards are even as a whole.  Groups that would leave their
+bin uneven are packed before, all together, and the bins fill the capacity they leave.
+One that is large beside a whole shard, such as one text that a third of all documents
+repeat, is packed in parts.
 """
 
 from __future__ import annotations
@@ -28,16 +29,16 @@ BIN_GROUPS = 8192
 PARTS = 256
 #: Groups below this share of a whole shard stay together.
 SMALL = 0.005
+#: Groups above this share of what a shard takes from a bin are packed before the bins.
+UNEVEN = 0.25
 
 
-def pack(sizes: np.ndarray, shards: int) -> np.ndarray:
-    """A shard for each row of ``sizes`` (items by dimensions).
+def pack(items: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """A shard for each row of ``items`` (items by dimensions).
 
-    Every shard may hold an equal share of each dimension's total.
+    ``left`` (shards by dimensions) is the capacity left, which the items use up.
     """
-    total = sizes.sum(axis=0)
-    items = sizes * shards / np.where(total > 0, total, 1)
-    left, out = np.ones((shards, sizes.shape[1])), np.empty(len(items), np.int64)
+    out = np.empty(len(items), np.int64)
     for i in np.argsort(-items.max(axis=1, initial=0), kind="stable"):
         out[i] = np.argmax(left @ items[i])
         left[out[i]] -= items[i]
@@ -71,32 +72,40 @@ def shard(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id", text_co
         .checkpoint()
     )
     rows = F.aggregate("rows", F.lit(0).cast("long"), lambda total, n: total + n)
-    count, *totals = groups.agg(
-        F.count(F.lit(1)), F.sum(F.col("size") * rows), F.sum(F.col("words") * rows), F.sum(rows)
-    ).first()
+    amounts = [F.col("size") * rows, F.col("words") * rows, rows]
+    count, *totals = groups.agg(F.count(F.lit(1)), *map(F.sum, amounts)).first()
     bins = max(1, count // BIN_GROUPS)
+    totals = np.array([max(total or 0, 1) for total in totals], float)
+    share = F.greatest(*(amount * shards / F.lit(float(total)) for amount, total in zip(amounts, totals)))
+    groups = groups.withColumn("share", share)
+
+    # few: all shares together are at most one for each shard and dimension
+    large = groups.filter(F.col("share") > UNEVEN / bins).collect()
+    counts = [g.rows if g.share > max(SMALL, UNEVEN / bins) else [sum(g.rows)] for g in large]
+    items = [(g.size * n, g.words * n, n) for g, c in zip(large, counts) for n in c]
+    left = np.ones((shards, len(totals)))
+    shard_of = iter(pack(np.array(items, float).reshape(-1, len(totals)) * shards / totals, left).tolist())
+    first = []
+    for g, c in zip(large, counts):
+        chosen = {part: next(shard_of) for part in (g.parts if c is g.rows else [0])}
+        first.append((g.text_hash, g.crc32, g.size, [chosen.get(part, -1) for part in range(PARTS if c is g.rows else 1)]))
+    free = left.sum(axis=0)
+    left = left * shards / np.where(free > 0, free, 1)
 
     def place(bin: pd.DataFrame) -> pd.DataFrame:
-        sizes, words = (bin[c].to_numpy(np.int64) for c in ("size", "words"))
         rows = bin["rows"].map(sum).to_numpy()
-        whole = np.stack([sizes * rows, words * rows, rows], 1)
-        uneven = (whole * shards > whole.sum(axis=0) / 4).any(axis=1)
-        split = (rows > 1) & uneven & (whole * shards > np.array(totals, float) * SMALL).any(axis=1)
-        items, owner = [whole[~split]], [np.flatnonzero(~split)]
-        for g in np.flatnonzero(split):
-            count = np.array(bin["rows"].iat[g])
-            items.append(np.stack([sizes[g] * count, words[g] * count, count], 1))
-            owner.append(np.full(len(count), g))
-        shard_of, owner = pack(np.concatenate(items).astype(float), shards), np.concatenate(owner)
-        chosen = [np.full(PARTS if s else 1, -1) for s in split]
-        for g, at in pd.Series(range(len(owner))).groupby(owner):
-            chosen[g][bin["parts"].iat[g] if split[g] else 0] = shard_of[at]
-        return bin[same].assign(shards=chosen)
+        whole = np.stack([bin["size"] * rows, bin["words"] * rows, rows], 1).astype(float)
+        turned = np.roll(np.arange(shards), bin["bin"].iat[0])  # equal shards take turns in getting the largest group
+        shard_of = turned[pack(whole * shards / np.maximum(whole.sum(axis=0), 1), left[turned])]
+        return bin[same].assign(shards=[[s] for s in shard_of.tolist()])
 
+    schema = "text_hash long, crc32 long, size long, shards array<int>"
     placed = (
-        groups.withColumn("bin", F.pmod(F.hash("text_hash"), F.lit(bins)))
+        groups.filter(F.col("share") <= UNEVEN / bins)
+        .withColumn("bin", F.pmod(F.hash("text_hash"), F.lit(bins)))
         .groupBy("bin")
-        .applyInPandas(place, "text_hash long, crc32 long, size long, shards array<int>")
+        .applyInPandas(place, schema)
+        .unionByName(docs.sparkSession.createDataFrame(first, schema))
         .checkpoint()
     )
     own_part = F.when(F.size("shards") > 1, F.col("part")).otherwise(0)
