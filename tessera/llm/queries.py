@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tessera.llm import (
     bpe,
     embeddings,
+    lexical,
     mixing,
     passages,
     pivots,
@@ -20,9 +21,11 @@ from tessera.llm import (
     sharding,
     simhash,
     toxicity,
+    warc,
 )
 from tessera.llm.labelled import held_out
 from tessera.llm.vectors import is_sound
+from tessera.plans.storage import new_work_dir
 from tessera.sources.tables import read_table
 
 
@@ -117,3 +120,21 @@ def document_shards(spark: SparkSession, base: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """The documents that share passages with others, where, and which copies to remove."""
     return passages.repeated_passages(read_table(spark, base, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def ranked_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    return lexical.rank(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """How every page stands in web archives that were written and read back."""
+    folder = new_work_dir(spark, "archives")
+    index = warc.write_archives(read_table(spark, base, "pages"), folder)
+    return warc.read_records(index, folder).select(
+        F.col("id").alias("page_id"),
+        F.col("size").alias("payload_bytes"),
+        F.col("sha1").alias("payload_digest"),
+        F.col("type").alias("record_type"),
+        "refers_to",
+    )
