@@ -2,8 +2,8 @@
 
 A document is a vector of its terms' impacts.  In every slice of documents, those near the
 same pivot document are put side by side, so neighbours in a term's posting list resemble
-each other.  The list is cut into blocks, and each keeps the greatest impact of every
-term among its documents.  The inner product of a query with such a summary is an
+each other.  The list is cut into blocks, and each keeps the greatest impact, among its
+documents, of every term that a query asks for along with it.  The inner product of a query with such a summary is an
 upper bound for the whole block, which is skipped if it is below the worst score kept.  Lists
 are visited until the terms left over cannot lift any other document to that score.
 
@@ -54,9 +54,15 @@ def impacts(times: np.ndarray, size: np.ndarray, documents: int, words: int) ->
 
 
 class Slice:
-    """Documents as a matrix of impacts, with blocked posting lists made when a query first needs them."""
+    """Documents as a matrix of impacts, with blocked posting lists made when a query first needs them.
 
-    def __init__(self, ids: np.ndarray, row: np.ndarray, term: np.ndarray, impact: np.ndarray, weights: np.ndarray):
+    ``partners`` are, for each term, the terms of all queries that have it.
+    """
+
+    def __init__(
+        self, ids: np.ndarray, row: np.ndarray, term: np.ndarray, impact: np.ndarray, weights: np.ndarray,
+        partners: list[np.ndarray],
+    ):
         matrix = np.zeros((len(ids), len(weights)), np.float32)  # impacts are exact in 32 bits
         matrix[row, term] = impact
         scaled = matrix * weights.astype(np.float32)
@@ -65,14 +71,16 @@ class Slice:
         order = np.argsort((scaled @ pivots.T).argmax(axis=1), kind="stable")
         self.ids, self.matrix = ids[order], matrix[order]
         self.most = self.matrix.max(axis=0, initial=0).astype(np.float64)
+        self.partners = partners
         self.lists: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
     def postings(self, term: int) -> tuple[np.ndarray, np.ndarray]:
         """Rows of the documents that hold a term, and the summary of each block of them."""
         if term not in self.lists:
             rows = np.flatnonzero(self.matrix[:, term])
-            starts = np.arange(0, len(rows), BLOCK_ROWS)
-            self.lists[term] = rows, np.maximum.reduceat(self.matrix[rows], starts, axis=0)
+            filled = np.append(rows, np.repeat(rows[-1], -len(rows) % BLOCK_ROWS))
+            blocks = self.matrix[np.ix_(filled, self.partners[term])].reshape(-1, BLOCK_ROWS, len(self.partners[term]))
+            self.lists[term] = rows, blocks.max(axis=1)
         return self.lists[term]
 
     def best(self, query: np.ndarray, weight: np.ndarray, k: int, kept: np.ndarray, ids: np.ndarray):
@@ -87,7 +95,7 @@ class Slice:
             if left < least:
                 break
             rows, summaries = self.postings(query[at])
-            open_blocks = summaries[:, query] @ weight >= least
+            open_blocks = summaries[:, np.searchsorted(self.partners[query[at]], query)] @ weight >= least
             rows = rows[np.repeat(open_blocks, BLOCK_ROWS)[: len(rows)] & ~seen[rows]]
             seen[rows] = True
             scores = self.matrix[np.ix_(rows, query)] @ weight  # whole numbers far below 2^53
@@ -101,6 +109,12 @@ class Slice:
 def _search(
     queries: list[tuple[np.ndarray, np.ndarray]], weights: np.ndarray, documents: int, words: int, k: int
 ) -> Callable[[Iterable[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    together = [set() for _ in weights]
+    for query, _ in queries:
+        for term in query:
+            together[term].update(query)
+    partners = [np.array(sorted(others), np.int64) for others in together]
+
     def search(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = [(np.empty(0), np.empty(0, np.int64))] * len(queries)
         for batch in batches:
@@ -109,7 +123,7 @@ def _search(
                 row = np.repeat(np.arange(len(docs)), docs["terms"].map(len))
                 times = np.concatenate(docs["times"].to_numpy()).astype(np.int64)
                 impact = impacts(times, docs["size"].to_numpy()[row], documents, words)
-                part = Slice(docs["id"].to_numpy(), row, np.concatenate(docs["terms"].to_numpy()), impact, weights)
+                part = Slice(docs["id"].to_numpy(), row, np.concatenate(docs["terms"].to_numpy()), impact, weights, partners)
                 found = [part.best(*query, k, *kept) for query, kept in zip(queries, found)]
         if not found:
             return
