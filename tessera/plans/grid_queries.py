@@ -20,10 +20,14 @@ from tessera.functions.timefmt import utc_day
 from tessera.operators import density as dens
 from tessera.operators import grid as grid_ops
 from tessera.operators.clustering import cluster_summary
+from tessera.operators.encounters import encounters
+from tessera.operators.quadtree import adaptive_squares
 from tessera.operators.readings import late_readings, longest_gaps, source_cell_spread
 from tessera.operators.regions import connected_regions
 from tessera.operators.sketches import heavy_hitters
 from tessera.operators.smoothing import smooth_counts
+from tessera.operators.spacetime import space_time_hotspots as hot_cells_and_days
+from tessera.operators.tracks import cell_flows as flows
 from tessera.sources.generated import random_points_like
 from tessera.sources.grid_specs import indexed_dims, indexed_value, load_specs
 from tessera.sources.tables import read_table
@@ -389,3 +393,25 @@ def random_point_hotspots(spark: SparkSession, base: str) -> DataFrame:
     pts = random_points_like(_points(spark, base).select("point_id"), seed=42)
     return dens.hotspots(_density(pts, COARSE), TOP_K).select(*RANKED_COLUMNS)
 
+
+# ---- movement, density without a fixed grid, and time --------------------------
+
+
+def device_encounters(spark: SparkSession, base: str) -> DataFrame:
+    """Devices that were within 50 units on both axes and five minutes of each other, how often and when first."""
+    return encounters(_points(spark, base))
+
+
+def adaptive_grid(spark: SparkSession, base: str) -> DataFrame:
+    """Squares over the extent, split until each holds at most a thousandth of the readings."""
+    return adaptive_squares(_points(spark, base))
+
+
+def space_time_hotspots(spark: SparkSession, base: str) -> DataFrame:
+    """Coarse cells and days with significantly more readings around them than chance allows."""
+    return hot_cells_and_days(_points(spark, base), COARSE)
+
+
+def cell_flows(spark: SparkSession, base: str) -> DataFrame:
+    """How often devices move from one coarse cell to another, and how many do."""
+    return flows(_points(spark, base), COARSE)

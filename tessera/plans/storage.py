@@ -10,6 +10,7 @@ instead, as a test would.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -35,3 +36,8 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A folder of its own under the shared root for one run of a job."""
     return f"{shared_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def standing_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder of a table that is kept up with ``source``, the same for every call in an application."""
+    return f"{shared_root(spark).rstrip('/')}/{name}-{hashlib.sha256(source.encode()).hexdigest()[:12]}"

@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators import customers
 from tessera.operators import deliveries as dl
+from tessera.operators import history
 from tessera.operators import transactions as tx
 from tessera.operators.sketches import approx_distinct, approx_quantiles
 from tessera.plans import tables
-from tessera.plans.storage import new_work_dir
+from tessera.plans.storage import standing_dir
 from tessera.sources.tables import read_table
 
 PURCHASE_COLUMNS = [
@@ -147,9 +149,57 @@ def merge_purchases(incoming: DataFrame, table_root: str) -> DataFrame:
 def purchases_latest(spark: SparkSession, base: str, table_root: str | None = None) -> DataFrame:
     """Upsert all deliveries into the current table at ``table_root``, keyed by ``trans_id``, and return it.
 
-    Without a path the table is a new one.
+    Without a path it is the application's own table for the folder ``base``.
     """
-    return merge_purchases(_purchases(spark, base), table_root or new_work_dir(spark, "purchases_latest"))
+    return merge_purchases(_purchases(spark, base), table_root or standing_dir(spark, "purchases_latest", base))
+
+
+def merge_history(incoming: DataFrame, table_root: str) -> DataFrame:
+    """Add purchase deliveries to the persistent history table at ``table_root`` and return it.
+
+    A version is a distinct pair of ``trans_id`` and ``loaded_at``.  Versions that the table
+    knows are passed over.  For transactions with new ones all spans are drawn again and
+    written as one batch, so an older delivery that comes late splits the span it falls in.
+    Merging the same deliveries again, in parts or in another order, gives the same table.
+    """
+    spark = incoming.sparkSession
+    key = ["trans_id", "loaded_at"]
+    fresh = incoming.select(*PURCHASE_COLUMNS).filter(F.col("trans_id").isNotNull()).dropDuplicates(key)
+    table = tables.UpsertLog(table_root, ["trans_id", "valid_from"])
+    schema = history.with_spans(fresh, *key).schema
+    if table.log.committed_paths(spark):
+        stored = table.current(spark, schema).withColumnRenamed("valid_from", "loaded_at").select(*PURCHASE_COLUMNS)
+        fresh = fresh.join(stored.select(*key), key, "left_anti")
+        fresh = fresh.unionByName(stored.join(fresh.select("trans_id").distinct(), "trans_id", "left_semi"))
+    table.append(history.with_spans(fresh, *key))
+    if table.batches_since_snapshot(spark) >= COMPACT_AFTER:
+        table.compact(spark, schema)
+    return table.current(spark, schema)
+
+
+def purchase_history(spark: SparkSession, base: str, table_root: str | None = None) -> DataFrame:
+    """Every version of each purchase with the span of time in which it was the valid one.
+
+    The deliveries are merged into the history table at ``table_root``; without a path
+    it is the application's own table for the folder ``base``.
+    """
+    table = merge_history(_purchases(spark, base), table_root or standing_dir(spark, "purchase_history", base))
+    return table.select("trans_id", "version", *PURCHASE_COLUMNS[1:-1], "valid_from", "valid_to", "is_current")
+
+
+def daily_amount_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """Each day's sales total as it was known at the end of every day that brought records of it."""
+    return history.daily_revisions(_purchases(spark, base))
+
+
+def customer_revenue_ranking(spark: SparkSession, base: str) -> DataFrame:
+    """All customers by sales in the current state, with the running share of the total."""
+    return customers.revenue_ranking(latest_purchases(_purchases(spark, base)))
+
+
+def customer_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Per week of first purchase, how many customers buy again in each later week."""
+    return customers.retention(latest_purchases(_purchases(spark, base)))
 
 
 def customer_profile(spark: SparkSession, base: str) -> DataFrame:
