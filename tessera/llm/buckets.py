@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.ordering import slice_count
+from tessera.operators.ordering import slice_count
 
 #: Rows of one bucket that are compared in one block.
 BLOCK_ROWS = 2048

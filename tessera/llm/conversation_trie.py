@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.mixing import WORD
-from tessera.llm.ordering import slice_count
+from tessera.operators.ordering import slice_count
 from tessera.plans.storage import shared_root
 
 #: Bytes that stand for one turn in a path.

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.ordering import running_total, slice_count
+from tessera.operators.ordering import running_total, slice_count
 from tessera.operators.ranking import global_rank
 from tessera.plans.storage import shared_root
 

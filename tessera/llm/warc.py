@@ -27,7 +27,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.ordering import slice_count
+from tessera.operators.ordering import slice_count
 
 #: Payloads of fewer bytes are stored each time; a reference to another would hardly be shorter.
 LEAST_SHARED = 1000
