@@ -16,10 +16,11 @@ def split_fields(line: Column, sep: str = ",") -> Column:
     This is the classic ``String.split`` behaviour: ``'a,b,,'`` gives ``[a, b]``,
     ``',a'`` gives ``['', a]``, an empty line gives ``['']`` and a line made only
     of separators gives ``[]``.  Spark's ``split`` keeps trailing empties, so they
-    are stripped from the text first; a carriage return after them is text.
+    are stripped from the text first; a carriage return after them is text.  ``sep`` is
+    one character.
     """
     sep_re = _regex_quote(sep)
-    stripped = F.regexp_replace(line, rf"({sep_re})+\z", "")
+    stripped = F.rtrim(line, F.lit(sep))
     only_seps = (F.length(line) > 0) & (F.length(stripped) == 0)
     return F.when(only_seps, F.array().cast("array<string>")).otherwise(F.split(stripped, sep_re, -1))
 

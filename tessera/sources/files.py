@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.sources.raw_lines import drop_carriage_return, split_quoted, typed_field, unquote
+
 _SIMPLE_AMOUNT = {"double": T.DoubleType(), "float": T.FloatType(), "bigint": T.LongType(), "int": T.IntegerType()}
 
 TRANSACTION_COLUMNS = ["trans_id", "cust_id", "transaction_amount", "num_of_items", "description"]
@@ -24,8 +26,8 @@ def transaction_schema(amount_type: str = "decimal(18,2)", typed: bool = True) -
     """Schema of a headerless transaction file, bound by position.
 
     ``typed=False`` reads every field as text, as needed to compare amounts as
-    written.  The amount type is a parameter: ``decimal(18,2)`` rounds
-    ``199.999`` up to 200, which a wider scale would not.
+    written.  The amount type is a parameter: ``199.999`` has too many places for
+    ``decimal(18,2)`` and is null there, while a wider scale holds it.
     """
     if not typed:
         return T.StructType([T.StructField(c, T.StringType()) for c in TRANSACTION_COLUMNS])
@@ -49,13 +51,19 @@ def _decimal(text: str) -> T.DecimalType:
 def read_transactions(
     spark: SparkSession, path: str, amount_type: str = "decimal(18,2)", typed: bool = True
 ) -> DataFrame:
-    """Headerless comma-separated transactions, five columns named by position."""
-    return (
-        spark.read.schema(transaction_schema(amount_type, typed))
-        .option("header", "false")
-        .option("mode", "PERMISSIVE")
-        .csv(path)
+    """Headerless comma-separated transactions, five columns named by position.
+
+    Fields are split, unquoted and typed as :func:`~tessera.sources.raw_lines.parse_purchase_lines`
+    does it, so both give the same values for the same line.  Here a field that does not
+    parse is null and its row stays.  Missing fields are null, further ones are
+    ignored, and empty lines are skipped.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path)
+    fields = lines.select(drop_carriage_return(F.col("value")).alias("line")).filter("line != ''").select(
+        split_quoted(F.col("line")).alias("fields")
     )
+    schema = transaction_schema(amount_type, typed)
+    return fields.select(*(typed_field(unquote(F.get("fields", i)), f).alias(f.name) for i, f in enumerate(schema)))
 
 
 def read_points(spark: SparkSession, path: str) -> DataFrame:
@@ -88,19 +96,25 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     sorts or sees a whole file.  Files whose names begin with ``_`` or ``.`` are not
     read.
     """
+    files = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
+    return number_lines(with_origin(files), folder)
+
+
+def with_origin(lines: DataFrame) -> DataFrame:
+    """Lines just read from text files as ``path, block, line``: with their file and the block of it they were in."""
     meta = F.col("_metadata")
-    # ids grow by one from line to line inside a task, and so inside a block
-    placed = (
-        spark.read.option("lineSep", "\n")
-        .option("recursiveFileLookup", "true")
-        .text(folder)
-        .select(
-            meta["file_path"].alias("path"),
-            meta["file_block_start"].alias("block"),
-            F.monotonically_increasing_id().alias("place"),
-            F.col("value").alias("line"),
-        )
+    return lines.select(
+        meta["file_path"].alias("path"), meta["file_block_start"].alias("block"), F.col("value").alias("line")
     )
+
+
+def number_lines(lines: DataFrame, folder: str) -> DataFrame:
+    """``file_name, line_no, line`` of lines :func:`with_origin`, in the order in which they were read.
+
+    ``lines`` is read twice and must come out in the same order both times.
+    """
+    # ids grow by one from line to line inside a task, and so inside a block
+    placed = lines.withColumn("place", F.monotonically_increasing_id())
     blocks = placed.groupBy("path", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("lines"))
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     before = blocks.withColumn("before", F.coalesce(F.sum("lines").over(earlier), F.lit(0))).drop("lines")

@@ -14,12 +14,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType, StructField
 
 GOOD, EMPTY, BAD, HEADER = "good", "empty", "bad", "header"
 
 # Field shapes.  They end with \z, since $ also matches before a final line terminator.
 _INTEGER = r"^-?[0-9]+\z"
-_PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]{0,2})?\z"
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 PURCHASE_FIELDS = ["trans_id", "cust_id", "transaction_amount", "num_of_items", "description"]
@@ -54,6 +54,23 @@ def _matches(value: Column, pattern: str) -> Column:
     return F.coalesce(value.rlike(pattern), F.lit(False))
 
 
+def typed_field(text: Column, field: StructField) -> Column:
+    """The value of one field of a transaction line, null if it does not parse.
+
+    Ids are plain integers.  Amounts and item counts may have blanks around them, and an amount
+    has no more decimal places than its type.  Text stays as it is.
+    """
+    kind = field.dataType
+    if isinstance(kind, StringType):
+        return text
+    value = text if field.name in ("trans_id", "cust_id") else F.trim(text)
+    if isinstance(kind, DecimalType):
+        return F.when(_matches(value, rf"^-?[0-9]+(\.[0-9]{{0,{kind.scale}}})?\z"), value.try_cast(kind))
+    if isinstance(kind, (IntegerType, LongType)):
+        return F.when(_matches(value, _INTEGER), value.try_cast(kind))
+    return value.try_cast(kind)
+
+
 def parse_purchase_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Type headerless transaction lines by position.
 
@@ -79,11 +96,10 @@ def parse_purchase_lines(lines: DataFrame, line: str = "line") -> DataFrame:
         unquote(F.get(f, 0)).alias("_tid"),
         unquote(F.get(f, 1)).alias("_cid"),
         unquote(F.get(f, 2)).alias("amount_text"),
-        F.trim(unquote(F.get(f, 3))).alias("_items"),
+        unquote(F.get(f, 3)).alias("_items"),
         unquote(F.get(f, 4)).alias("_desc"),
     )
-    tid_s, cid_s, items_s = F.col("_tid"), F.col("_cid"), F.col("_items")
-    amt_s = F.trim(F.col("amount_text"))
+    amount = StructField("transaction_amount", DecimalType(18, 2))
     typed = fields.select(
         *lines.columns,
         "_text",
@@ -91,10 +107,10 @@ def parse_purchase_lines(lines: DataFrame, line: str = "line") -> DataFrame:
         "_cid",
         "_desc",
         "amount_text",
-        F.when(_matches(tid_s, _INTEGER), tid_s.try_cast("long")).alias("_trans_id"),
-        F.when(_matches(cid_s, _INTEGER), cid_s.try_cast("long")).alias("_cust_id"),
-        F.when(_matches(amt_s, _PLAIN_DECIMAL), amt_s.try_cast("decimal(18,2)")).alias("_amount"),
-        F.when(_matches(items_s, _INTEGER), items_s.try_cast("int")).alias("_items_n"),
+        typed_field(F.col("_tid"), StructField("trans_id", LongType())).alias("_trans_id"),
+        typed_field(F.col("_cid"), StructField("cust_id", LongType())).alias("_cust_id"),
+        typed_field(F.col("amount_text"), amount).alias("_amount"),
+        typed_field(F.col("_items"), StructField("num_of_items", IntegerType())).alias("_items_n"),
     )
     cust_ok = (F.col("_cid") == F.lit("")) | F.col("_cust_id").isNotNull()
     reason = (

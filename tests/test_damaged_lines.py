@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +50,13 @@ def test_separators_before_a_carriage_return_are_not_trailing(spark):
     assert [r[0] for r in df.select(split_fields(F.col("line"))).collect()] == [["a", "b", "", "\r"], ["a", "b"], []]
 
 
+def test_long_runs_of_separators_are_split_at_once(spark):
+    df = spark.createDataFrame([("," * 1_000_000 + "a",), ("a" + "," * 1_000_000,)], "line string")
+    start = time.monotonic()
+    assert [r[0] for r in df.select(F.size(split_fields(F.col("line")))).collect()] == [1_000_001, 1]
+    assert time.monotonic() - start < 20
+
+
 def test_float_text_is_the_shortest_form(spark):
     values = np.random.default_rng(2).uniform(0, 9, 2000).astype(np.float32).tolist() + [2.45703125, 0.5, 1.0]
     got = spark.createDataFrame([(v,) for v in values], "v float").select(float32_text(F.col("v"))).collect()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tessera.operators import transactions as tx
 from tessera.plans.jobs import hotspot_files_job
 from tessera.sources.files import from_values, read_lines, read_numbered_lines, read_points, read_transactions
+from tessera.sources.raw_lines import PURCHASE_FIELDS, parse_purchase_lines
 
 
 def _write_text(spark, lines, folder):
@@ -28,13 +29,22 @@ def test_transactions_by_position(spark, scratch):
     assert dict(raw.dtypes)["transaction_amount"] == "string"
 
 
-def test_typed_amount_reaches_the_scan(spark, scratch):
-    _write_text(spark, ["1,10,250.50,2,lamp", "2,10,150,1,mug"], f"{scratch}/tx")
-    df = tx.at_least(read_transactions(spark, f"{scratch}/tx"), tx.LOW)
-    assert "PushedFilters: [IsNotNull(transaction_amount), GreaterThanOrEqual(transaction_amount,200.00)]" in (
-        df._jdf.queryExecution().executedPlan().toString()
-    )
-    assert df.count() == 1
+def test_reader_and_parser_agree(spark, scratch):
+    """Made-up lines: padded and over-long amounts, doubled quotes, too few and too many fields, returns."""
+    lines = [
+        "1,10, 250.50 ,2,lamp", '2,10,150,1,"a "" b, c"', "3,,600, 3 ,x\r", "4,9,1.999,1,d", "5,9,1e3,1,d", " 6,9,1,1,d",
+        "7,9,2", "8,9,3,1,d,e,f", "9,9,007.5,1, kept ", "", "10,9,-3,1,", '11,9,4,1,5" pipe, long', "12,9,99999999999999999,1,d",
+    ]
+    _write_text(spark, lines, f"{scratch}/tx")
+    read = {tuple(r) for r in read_transactions(spark, f"{scratch}/tx").collect()}
+    table = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "file_name string, line_no long, line string")
+    parsed = {tuple(r) for r in parse_purchase_lines(table).filter("status = 'good'").select(*PURCHASE_FIELDS).collect()}
+    assert len(parsed) == 6 and parsed <= read
+    assert len(read) == len(lines) - 1
+    assert {r[0]: r[2] for r in read if r not in parsed} == {
+        4: None, 5: None, None: Decimal(1), 7: Decimal(2), 8: Decimal(3), 12: None
+    }
+    assert tx.at_least(read_transactions(spark, f"{scratch}/tx"), tx.LOW).count() == 2
 
 
 def test_points_bind_by_position(spark, scratch):
