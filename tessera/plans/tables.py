@@ -15,6 +15,8 @@ version of each key.  A merge writes only what arrived, however large the table
 grows, and :meth:`UpsertLog.compact` snapshots the current table so that reads
 stay proportional to the table rather than to its history.  Streams and batch
 upserts share it.
+
+:class:`TallyLog` does the same for figures that every batch adds to.
 """
 
 from __future__ import annotations
@@ -81,6 +83,11 @@ class BatchLog:
         path = f"{self.root}/{BATCH}={batch_id}/attempt={uuid.uuid4().hex}"
         df.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(path)
 
+    def newest(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The rows of the last batch alone, for outputs that each batch writes anew."""
+        batches = self.committed_paths(spark)
+        return spark.read.schema(schema).parquet(batches[max(batches)]) if batches else spark.createDataFrame([], schema)
+
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """Every committed row, with its ``batch_id``."""
         full = schema if BATCH in schema.fieldNames() else StructType([*schema.fields, StructField(BATCH, LongType())])
@@ -156,3 +163,20 @@ class UpsertLog:
         upto = max(batches)
         current = self._latest(self._rows(spark, schema), schema).drop(BATCH)
         self.snapshots.write(current, upto)
+
+
+class TallyLog(UpsertLog):
+    """A keyed table of figures that each batch adds to, kept as the figures of every batch by itself.
+
+    The current table adds them up, so a batch is counted without reading what is there, and
+    one that is replayed counts once.  Columns named in ``least`` or ``most`` keep
+    their smallest or greatest value instead of a sum.
+    """
+
+    def __init__(self, root: str, key: list[str], least: tuple[str, ...] = (), most: tuple[str, ...] = ()):
+        super().__init__(root, key)
+        self.ways = {**dict.fromkeys(least, F.min), **dict.fromkeys(most, F.max)}
+
+    def _latest(self, rows: DataFrame, schema: StructType) -> DataFrame:
+        figures = [f for f in schema.fields if f.name not in self.key]
+        return rows.groupBy(*self.key).agg(*(self.ways.get(f.name, F.sum)(f.name).cast(f.dataType).alias(f.name) for f in figures))

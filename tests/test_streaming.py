@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
+from pathlib import Path
 
 from tessera.functions.grid import GridSpec
 from tessera.operators import grid as grid_ops
 from tessera.operators import transactions as tx
-from tessera.streaming import jobs as sj
+from tessera.operators.density import hotspots, relative_density
 from tessera.plans.tables import BatchLog, UpsertLog
+from tessera.sources.files import read_transactions
+from tessera.streaming import jobs as sj
 
 SPEC = GridSpec(30, 30, 10)
 T0 = dt.datetime(2026, 3, 1)
@@ -122,3 +126,81 @@ def test_upsert_log_compaction_keeps_the_current_table(spark, scratch):
     table.write(spark.createDataFrame([(2, 0, "old"), (3, 1, "d")], schema_text), 2)
     got = {r.k: r.v for r in table.current(spark, schema).collect()}
     assert got == {1: "c", 2: "b", 3: "d"}
+
+
+def test_one_wrong_clock_costs_no_other_reading(spark, scratch):
+    """Invented readings and purchases, the first of each dated far ahead, in a file before all others."""
+    schema = spark.createDataFrame([], POINT_SCHEMA).schema
+    ahead = [(1, 5.0, 5.0, T0 + dt.timedelta(hours=12), T0)]
+    on_time = [(2 + i, 5.0, 5.0, T0 + dt.timedelta(minutes=i), T0 + dt.timedelta(minutes=i + 1)) for i in range(10)]
+    late = [(98 + i, 50.0, 5.0, T0 + dt.timedelta(hours=8 * i - 3), T0 + dt.timedelta(hours=4)) for i in range(2)]
+    hourly = sj.HourlyCellCounts(f"{scratch}/landing/*", f"{scratch}/hourly", schema, SPEC)
+    for name, rows in (("a", ahead), ("b", on_time), ("c", late)):
+        _land(spark, rows, POINT_SCHEMA, scratch, name)
+        hourly.run(spark)
+    assert {(r.window_start, r.point_count) for r in hourly.current(spark).collect()} == {(T0, 10), (T0 + dt.timedelta(hours=12), 1)}
+    assert [r.point_id for r in hourly.dropped_rows(spark).collect()] == [98]
+    assert [(r.window_start, r.point_count) for r in hourly.closed(spark).collect()] == [(T0, 10)]
+
+    schema = spark.createDataFrame([], PURCHASE_SCHEMA).schema
+    bought = [(1, 1, Decimal(5), 1, "made up", T0 + dt.timedelta(days=10), T0)]
+    bought += [(2 + i, 1, Decimal(7), 1, "made up", T0, T0 + dt.timedelta(hours=i)) for i in range(10)]
+    daily = sj.DailyAmounts(f"{scratch}/shop/landing/*", f"{scratch}/daily", schema)
+    for name, rows in (("a", bought[:1]), ("b", bought[1:])):
+        _land(spark, rows, PURCHASE_SCHEMA, f"{scratch}/shop", name)
+        daily.run(spark)
+    assert {(r.day, r.n, r.total) for r in daily.current(spark).collect()} == {
+        (T0.date(), 10, Decimal(70)), (T0.date() + dt.timedelta(days=10), 1, Decimal(5))
+    }
+
+
+def test_ingest_keeps_bad_lines_over_a_restart(spark, scratch):
+    """Made-up lines of transactions and points, some of them damaged."""
+    text = "file_name string, line_no long, line string"
+    schema = spark.createDataFrame([], text).schema
+    jobs = [make(f"{scratch}/landing/*", f"{scratch}/{make.__name__}", schema) for make in (sj.PurchaseLineIngest, sj.PointLineIngest)]
+    landed = {"a": ["x,y", "1,2,3.00,4,d", "1.5,2"], "b": ["x,y", "1,2,abc,4,d", "", "7,7"]}
+    for name, lines in landed.items():
+        _land(spark, [(name, i, line) for i, line in enumerate(lines, 1)], text, scratch, name)
+        for job in jobs:
+            job.run(spark)
+    purchases, points = jobs
+    assert [(r.file_name, r.trans_id) for r in purchases.result(spark).collect()] == [("a", 1)]
+    assert {(r.file_name, r.line_no) for r in purchases.rejected(spark).collect()} == {("a", 1), ("a", 3), ("b", 1), ("b", 2), ("b", 4)}
+    assert sorted((r.file_name, r.x) for r in points.result(spark).collect()) == [("a", 1.5), ("b", 7.0)]
+    assert {(r.file_name, r.line) for r in points.rejected(spark).collect()} == {("a", "1,2,3.00,4,d"), ("b", "1,2,abc,4,d")}
+
+
+def _write(folder, name, lines):
+    path = Path(folder, name)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines))
+
+
+def test_text_files_rank_cells_and_sum_purchases(spark, scratch):
+    """Invented text files that land in two parts, with a header, damaged lines and points off the grid."""
+    rng = random.Random(8)
+    points = {f"dt=1/{i}.csv": ["x,y", *(f"{rng.randrange(30)}.5,{rng.randrange(12)}" for _ in range(40)), "99,1", "oops"] for i in range(4)}
+    sales = {f"{i}.csv": [f"{i}{j},{j % 3},{rng.choice([100, 250.5, 600, 900])},{j % 2},made up" for j in range(30)] + ["bad"] for i in range(4)}
+    for part in (slice(0, 2), slice(2, 4)):
+        for folder, files in (("points", points), ("sales", sales)):
+            for name in sorted(files)[part]:
+                _write(f"{scratch}/{folder}", name, files[name])
+        hot = sj.PointFileHotspots(f"{scratch}/points", f"{scratch}/hot", SPEC, k=5, max_files_per_trigger=1)
+        shop = sj.TransactionFiles(f"{scratch}/sales", f"{scratch}/shop", max_files_per_trigger=1)
+        hot.run(spark)
+        shop.run(spark)
+    placed = [tuple(map(float, line.split(","))) for lines in points.values() for line in lines[1:-2]]
+    counts = grid_ops.cell_counts(grid_ops.assign_cells(spark.createDataFrame(placed, "x float, y float"), SPEC))
+    want = hotspots(relative_density(counts, SPEC), 5).select(*hot.ranking_schema.names)
+    assert sorted(map(tuple, hot.ranking(spark).collect())) == sorted(map(tuple, want.collect()))
+    reasons = sorted((r.line_no, r.line, r.reason) for r in hot.rejected(spark).collect())
+    assert reasons == [(42, "99,1", "out_of_range")] * 4 + [(43, "oops", "unparsable")] * 4
+
+    everything = read_transactions(spark, f"{scratch}/sales").filter("trans_id is not null")
+    stats = tx.amount_stats(tx.at_least(everything)).select(*shop.amount_stats(spark).columns)
+    assert sorted(map(tuple, shop.amount_stats(spark).collect())) == sorted(map(tuple, stats.collect()))
+    low = tx.low_share_customers(everything).select("cust_id")
+    assert sorted(shop.low_share_customers(spark).collect()) == sorted(low.collect())
+    assert shop.purchases(spark).count() == 120 and shop.rejected(spark).count() == 4
+    assert shop.purchases(spark, tx.HIGH).count() == tx.at_least(everything, tx.HIGH).count()
