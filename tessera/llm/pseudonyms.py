@@ -15,19 +15,22 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import re
+import secrets
 from math import isqrt
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+#: The session setting that holds the secret key.
+KEY_SETTING = "spark.tessera.pseudonyms.key"
 _FIRST_DAY = dt.date(1900, 1, 1).toordinal()
 _DAYS = dt.date(2100, 1, 1).toordinal() - _FIRST_DAY
 
 _NUMBERS = re.compile(
     r"(?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?![\d.]*\d)"
-    r"|(?P<iso>\d{4}-\d{2}-\d{2})(?![\w-])"
+    r"|(?P<iso>\d{4}-\d{2}-\d{2})(?:(?=T\d\d:\d\d)|(?![\w-]))"
     r"|(?P<ssn>\d{3}-\d{2}-\d{4})(?![\w-])"
     r"|(?P<dmy>\d{1,2}([/.])\d{1,2}\5\d{4})(?!\w)"
     r"|(?P<phone>\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
@@ -114,7 +117,7 @@ class Pseudonymiser:
 
     def iban(self, text: str) -> str | None:
         code = text.replace(" ", "")
-        if _remainder(code) != 1:
+        if len(code) < 15 or _remainder(code) != 1:
             return None
         body = self.characters("iban", code[4:])
         return _in_place(text, f"{code[:2]}{98 - _remainder(code[:2] + '00' + body):02}{body}")
@@ -153,9 +156,13 @@ class Pseudonymiser:
                 start = end = place.start()
                 found = _NUMBERS.match(text, start)
                 if found and not (start and (text[start - 1].isalnum() or text[start - 1] in "_.")):
-                    new = getattr(self, found.lastgroup)(found.group())
+                    value = found.group()
+                    new = getattr(self, found.lastgroup)(value)
+                    while new is None and found.lastgroup == "iban" and " " in value:
+                        value = value.rpartition(" ")[0]  # words in capitals may follow an account
+                        new = self.iban(value)
                     if new is not None:
-                        end = found.end()
+                        end = start + len(value)
                         spans.append((start, end, new))
                 place = begin.search(text, max(end, start + 1))
         at = text.find("@")
@@ -193,6 +200,15 @@ def _remainder(code: str) -> int:
     return int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97
 
 
+def secret_key(spark: SparkSession) -> str:
+    """The key in the session's ``KEY_SETTING``, or a new one that nobody knows.
+
+    With a key of one's own, equal values get equal pseudonyms in all runs; with a new one only
+    within the run, and no one can compute them again.
+    """
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
+
+
 def pseudonymised(text: Column, key: str) -> Column:
     """``text, replaced`` of a text column: the text with pseudonyms and the number of values replaced.
 

@@ -78,9 +78,9 @@ def quality_scores(spark: SparkSession, base: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
 
-def pseudonymised_documents(spark: SparkSession, base: str, key: str = "tessera") -> DataFrame:
-    """Every document with its personal data replaced by pseudonyms of the same format."""
-    new = pseudonyms.pseudonymised(F.col("text"), key).alias("new")
+def pseudonymised_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document with its personal data replaced by pseudonyms of the same format, under the session's key."""
+    new = pseudonyms.pseudonymised(F.col("text"), pseudonyms.secret_key(spark)).alias("new")
     return read_table(spark, base, "documents").select("doc_id", new).select("doc_id", "new.*")
 
 

@@ -6,8 +6,8 @@ FTRL-proximal: every coordinate has its own learning rate, and the L1 penalty
 keeps weights at exactly zero until a feature has shown enough evidence, so the
 model is a few thousand numbers that travel with the scoring tasks.
 
-The model is fitted on at most ``SAMPLE`` labelled documents, chosen by a hash of
-their ids; scores cover every document and the whole of its text.
+The model is fitted on at most ``SAMPLE`` labelled documents, or as many as have
+``SAMPLE_BYTES`` of features, chosen by a hash of their ids; scores cover every document and the whole of its text.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ BITS = 20
 #: Labelled documents that the model is fitted on at most.
 SAMPLE = 8000
 EPOCHS = 2
-#: A feature is learned if one in so many documents of the sample has it.
-RARE = 400
+#: Bytes of the sample's features, four for each, that are learned from at most.
+SAMPLE_BYTES = 1 << 28
 #: Letters at a word's start that stand for all its forms.
 STEM = 4
 _WORDS = re.compile(r"\w+")
@@ -82,10 +82,6 @@ def train(
     size = 1 << BITS
     if not rows:
         return Model(np.empty(0, np.int32), np.empty(0, np.float32), -30.0)
-    known = np.zeros(size, np.int64)
-    for row in rows:
-        known[row] += 1
-    rows = [row[known[row] * RARE >= len(rows)] for row in rows]
     gradient, squares = np.zeros(size + 1), np.zeros(size + 1)
 
     def weights(at: np.ndarray) -> np.ndarray:
@@ -114,7 +110,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     def distinct_features(texts: pd.Series) -> pd.Series:
         return pd.Series([np.unique(features(t)).tobytes() for t in texts], dtype=object)
 
-    rows = labelled_sample(docs, labels, "toxic", sample, distinct_features(F.col("text")))
+    rows = labelled_sample(docs, labels, "toxic", sample, distinct_features(F.col("text")), SAMPLE_BYTES)
     return train([np.frombuffer(r["value"], np.int32) for r in rows], np.array([r["label"] for r in rows]))
 
 
