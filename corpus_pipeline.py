@@ -29,15 +29,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
     without an id, which come after all others.
     """
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("content"))
-    keyed = docs.withColumn("_key", key)
-    groups = simhash.near_duplicates(keyed, "_key")
-    others = groups.filter("id != component").select(F.col("id").alias("_key")).distinct().checkpoint()
-    return keyed.join(others, "_key", "left_anti").dropDuplicates(["_key"]).select(*docs.columns)
+    keyed = docs.select(F.struct("*").alias("row"), key.alias("key"), "text")
+    groups = simhash.near_duplicates(keyed, "key")
+    others = groups.filter("id != component").select(F.col("id").alias("key")).distinct().checkpoint()
+    return keyed.join(others, "key", "left_anti").dropDuplicates(["key"]).select("row.*")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Every document with personal data replaced; ``n_chars`` follows the new text."""
-    new = pseudonyms.pseudonymised(F.col("text"), "tessera")
+    new = pseudonyms.pseudonymised(F.col("text"), pseudonyms.secret_key(spark))
     changed = docs.withColumn("text", new["text"])
     return changed.withColumn("n_chars", F.when(F.col("text").isNull(), F.col("n_chars")).otherwise(F.length("text")))
 
@@ -47,11 +47,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
     Repeated rows are used alike.
     """
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "source", "text"))
-    mixed = mixing.mix(keyed, "_key").filter("times > 0")
-    times = mixed.groupBy(F.col("id").alias("_key")).agg(F.max("times").alias("_times")).checkpoint()
-    copies = keyed.join(times, "_key").withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-    return copies.select(*docs.columns)
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "source", "text").alias("key"), "source", "text")
+    mixed = mixing.mix(keyed, "key").filter("times > 0")
+    times = mixed.groupBy(F.col("id").alias("key")).agg(F.max("times").alias("times")).checkpoint()
+    copies = keyed.join(times, "key").select("row", F.explode(F.sequence(F.lit(1), F.col("times"))))
+    return copies.select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
