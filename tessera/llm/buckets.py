@@ -21,6 +21,8 @@ from tessera.operators.ordering import slice_count
 
 #: Rows of one bucket that are compared in one block.
 BLOCK_ROWS = 2048
+#: Rows that are packed into one bin on average.
+BIN_ROWS = 100_000
 
 
 def in_bins(members: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -32,6 +34,8 @@ def in_bins(members: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """
     sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1").checkpoint()
     blocks = F.ceil(F.col("rows") / F.lit(block_rows)).cast("int")
+    copies = sizes.agg(F.sum(F.col("rows") * blocks)).first()[0] or 0
+    bins = max(slice_count(members.sparkSession), -(-copies // BIN_ROWS))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     return (
         members.join(sizes, "key")
@@ -44,7 +48,7 @@ def in_bins(members: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
             (F.col("block") == F.col("other")).alias("own"),
             "id",
         )
-        .withColumn("bin", F.pmod("unit", F.lit(slice_count(members.sparkSession))).cast("int"))
+        .withColumn("bin", F.pmod("unit", F.lit(bins)).cast("int"))
     )
 
 
@@ -77,3 +81,24 @@ def spanning_links(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> tupl
         root = new
     moved = root != np.arange(len(names))
     return names[moved], names[root[moved]]
+
+
+class Forest:
+    """Links between the rows of a bin that are found a few at a time.
+
+    Only what is needed to join the same rows is kept, so links never outnumber the
+    rows by much, however many near copies a bin holds.
+    """
+
+    def __init__(self, rows: int):
+        self.every = np.arange(rows)
+        self.left = self.right = np.empty(0, np.int64)
+
+    def add(self, left: np.ndarray, right: np.ndarray) -> None:
+        self.left, self.right = np.append(self.left, left), np.append(self.right, right)
+        if len(self.left) > 2 * len(self.every):
+            self.left, self.right = spanning_links(self.every, self.left, self.right)
+
+    def links(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The links as pairs of ``ids``, at most one for each."""
+        return spanning_links(ids, self.left, self.right)

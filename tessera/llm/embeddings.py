@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.buckets import in_bins, spanning_links, unit_pairs
+from tessera.llm.buckets import Forest, in_bins, unit_pairs
 from tessera.llm.components import connected_components
 from tessera.llm.vectors import is_sound
 from tessera.plans.storage import shared_root
@@ -130,7 +130,7 @@ def near_duplicates(vectors: DataFrame, least: float = COSINE) -> DataFrame:
             unit /= np.abs(unit).max(axis=1, keepdims=True)
         unit /= np.linalg.norm(unit, axis=1, keepdims=True)
         axes_of = np.stack(bin["codes"].to_numpy()).reshape(len(bin), TABLES, ROTATIONS, 2)
-        links, near = np.zeros(len(bin), np.int64), [(np.empty(0, np.int64),) * 2]
+        links, near = np.zeros(len(bin), np.int64), Forest(len(bin))
         for i, j in unit_pairs(bin["unit"].to_numpy(), bin["block"].to_numpy(), bin["own"].to_numpy()):
             for at in range(0, len(i), _PAIRS_AT_ONCE):
                 a, b = i[at : at + _PAIRS_AT_ONCE], j[at : at + _PAIRS_AT_ONCE]
@@ -140,8 +140,8 @@ def near_duplicates(vectors: DataFrame, least: float = COSINE) -> DataFrame:
                 a, b = a[first], b[first]
                 np.add.at(links, a, copies[b])
                 np.add.at(links, b, copies[a])
-                near.append((a, b))
-        a, b = spanning_links(ids, *(np.concatenate(side) for side in zip(*near)))
+                near.add(a, b)
+        a, b = near.links(ids)
         linked = links > 0
         return pd.concat([
             pd.DataFrame({"a": ids[linked], "b": ids[linked], "links": links[linked]}),

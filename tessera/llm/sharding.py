@@ -13,6 +13,8 @@ repeat, is packed in parts.
 
 from __future__ import annotations
 
+from math import isqrt
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -23,7 +25,7 @@ from tessera.operators.ordering import running_total
 from tessera.plans.storage import shared_root
 
 SHARDS = 16
-#: Groups that are packed together.
+#: Groups that are packed together in up to 64 bins; beyond, bins grow in number and size alike.
 BIN_GROUPS = 8192
 #: Parts that a group can be packed in.
 PARTS = 256
@@ -74,7 +76,9 @@ def shard(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id", text_co
     rows = F.aggregate("rows", F.lit(0).cast("long"), lambda total, n: total + n)
     amounts = [F.col("size") * rows, F.col("words") * rows, rows]
     count, *totals = groups.agg(F.count(F.lit(1)), *map(F.sum, amounts)).first()
-    bins = max(1, count // BIN_GROUPS)
+    # in the end with the root of the table, so the groups packed before all bins stay few
+    full = count // BIN_GROUPS
+    bins = max(1, min(full, isqrt(64 * full)))
     totals = np.array([max(total or 0, 1) for total in totals], float)
     share = F.greatest(*(amount * shards / F.lit(float(total)) for amount, total in zip(amounts, totals)))
     groups = groups.withColumn("share", share)

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.buckets import in_bins, spanning_links, unit_pairs
+from tessera.llm.buckets import Forest, in_bins, unit_pairs
 from tessera.llm.components import connected_components
 
 BITS = 64
@@ -163,11 +163,11 @@ def near_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     def compare(bin: pd.DataFrame) -> pd.DataFrame:
         bin = bin.sort_values("unit", kind="stable")
         ids = bin["id"].to_numpy(np.int64)
-        near = [(np.empty(0, np.int64),) * 2]
+        near = Forest(len(ids))
         for i, j in unit_pairs(bin["unit"].to_numpy(), bin["block"].to_numpy(), bin["own"].to_numpy()):
             close = np.bitwise_count((ids[i] ^ ids[j]).view(np.uint64)) <= max_bits
-            near.append((i[close], j[close]))
-        a, b = spanning_links(ids, *(np.concatenate(side) for side in zip(*near)))
+            near.add(i[close], j[close])
+        a, b = near.links(ids)
         return pd.DataFrame({"a": a, "b": b})
 
     return in_bins(filed).groupBy("bin").applyInPandas(compare, "a long, b long")
