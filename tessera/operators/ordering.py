@@ -27,14 +27,22 @@ def running_total(
     hold no nulls.  ``df`` is read twice, so it should be a written table or a
     checkpoint.
     """
+    return running_totals(df, groups, part, order, {name: value})
+
+
+def running_totals(
+    df: DataFrame, groups: list[str], part: str, order: list[Column], values: dict[str, str]
+) -> DataFrame:
+    """As :func:`running_total` for several columns at once, given as new name and value."""
     keys = [*groups, part]
-    sums = df.groupBy(*keys).agg(F.sum(value).alias("_part_sum"))
+    sums = df.groupBy(*keys).agg(*(F.sum(value).alias(f"_sum_{name}") for name, value in values.items()))
     earlier = Window.partitionBy(*groups).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select(*keys, F.coalesce(F.sum("_part_sum").over(earlier), F.lit(0)).alias("_before"))
+    before = (F.coalesce(F.sum(f"_sum_{name}").over(earlier), F.lit(0)).alias(f"_before_{name}") for name in values)
+    offsets = sums.select(*keys, *before)
     inside = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within = df.withColumns({f"_within_{name}": F.sum(value).over(inside) for name, value in values.items()})
     return (
-        df.withColumn("_within", F.sum(value).over(inside))
-        .join(offsets, keys)
-        .withColumn(name, F.col("_before") + F.col("_within"))
-        .drop("_before", "_within")
+        within.join(offsets, keys)
+        .withColumns({name: F.col(f"_before_{name}") + F.col(f"_within_{name}") for name in values})
+        .drop(*(f"_{kind}_{name}" for kind in ("before", "within") for name in values))
     )

@@ -1,17 +1,8 @@
 """Connected regions of hot cells.
 
 Regions are the connected components of the hot cells under 8-neighbour
-adjacency.  They are found by min-label propagation with pointer jumping: every
-cell starts with its own id; each round it takes the smallest label among
-itself and its hot neighbours, and then the label of that label, until no label
-changes.  Labels are always ids of cells in the same region and only decrease,
-so they end at the region's smallest id.  The jump lets a label that has
-already reached a region's low cells spread through all cells pointing at them
-in one round; along a thin path the smallest label still moves about one cell
-per round, so rounds are bounded by the region's diameter, which the grid
-bounds.  Each round is two joins and an aggregation on the cluster; the label table is
-checkpointed to the shared folder every round, so the lineage stays short and a
-lost executor recomputes one round at most.
+adjacency.  The number of rounds grows with the logarithm of the longest region,
+however thin and winding it is.
 """
 
 from __future__ import annotations
@@ -20,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.grid import GridSpec
+from tessera.operators.components import connected_components
 from tessera.operators.grid import adjacency
 from tessera.plans.storage import shared_root
 
@@ -31,33 +23,13 @@ def connected_regions(hot: DataFrame, spec: GridSpec) -> DataFrame:
     """
     shared_root(hot.sparkSession)
     cells = hot.select("cell_id", "cx", "cy").checkpoint()  # scored once for links and labels
-    edges = (
+    links = (
         adjacency(cells, spec.dims())
         .select("cell_id", "neighbour_id")
-        .join(cells.select(F.col("cell_id").alias("neighbour_id")), "neighbour_id", "inner")
-        .checkpoint()
+        .join(cells.select(F.col("cell_id").alias("neighbour_id")), "neighbour_id")
     )
-    labels = cells.select("cell_id", F.col("cell_id").alias("region_id"))
-    while True:
-        offered = edges.join(labels, "cell_id").select(
-            F.col("neighbour_id").alias("cell_id"), F.col("region_id").alias("offer")
-        )
-        propagated = (
-            labels.join(offered, "cell_id", "left")
-            .groupBy("cell_id")
-            .agg(F.least(F.min("region_id"), F.min("offer")).alias("region_id"))
-        )
-        parents = propagated.select(F.col("cell_id").alias("region_id"), F.col("region_id").alias("parent_region"))
-        updated = (
-            propagated.join(parents, "region_id", "left")
-            .select("cell_id", F.least(F.col("region_id"), F.col("parent_region")).alias("region_id"))
-            .checkpoint()
-        )
-        changed = updated.join(labels.withColumnRenamed("region_id", "old"), "cell_id").filter(
-            F.col("region_id") != F.col("old")
-        )
-        labels = updated
-        if changed.isEmpty():
-            break
+    tied = connected_components(links).withColumnRenamed("id", "cell_id")
+    region = F.coalesce("component", "cell_id").alias("region_id")
+    labels = cells.join(tied, "cell_id", "left").select("cell_id", region)
     sizes = labels.groupBy("region_id").agg(F.count(F.lit(1)).alias("region_size"))
     return labels.join(sizes, "region_id").select("cell_id", "region_id", "region_size")

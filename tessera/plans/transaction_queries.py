@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tessera.operators import customers
 from tessera.operators import deliveries as dl
 from tessera.operators import history
+from tessera.operators import outliers
 from tessera.operators import transactions as tx
 from tessera.operators.sketches import approx_distinct, approx_quantiles
 from tessera.plans import tables
@@ -202,6 +203,11 @@ def customer_retention(spark: SparkSession, base: str) -> DataFrame:
     return customers.retention(latest_purchases(_purchases(spark, base)))
 
 
+def unusual_purchases(spark: SparkSession, base: str) -> DataFrame:
+    """Purchases far above what the same customer has spent before, in the current state."""
+    return outliers.unusual_purchases(latest_purchases(_purchases(spark, base)))
+
+
 def customer_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per customer over the current state: purchases, total, counts at 200 and 600, low-share flag."""
     current = latest_purchases(_purchases(spark, base))
