@@ -20,6 +20,7 @@ from tessera.functions.timefmt import utc_day
 from tessera.operators import density as dens
 from tessera.operators import grid as grid_ops
 from tessera.operators.clustering import cluster_summary
+from tessera.operators.clusters import density_clusters as dense_clusters
 from tessera.operators.encounters import encounters
 from tessera.operators.quadtree import adaptive_squares
 from tessera.operators.readings import late_readings, longest_gaps, source_cell_spread
@@ -415,3 +416,8 @@ def space_time_hotspots(spark: SparkSession, base: str) -> DataFrame:
 def cell_flows(spark: SparkSession, base: str) -> DataFrame:
     """How often devices move from one coarse cell to another, and how many do."""
     return flows(_points(spark, base), COARSE)
+
+
+def density_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Dense clusters of readings of any shape: core readings have a thousandth of all within 50 units."""
+    return dense_clusters(_points(spark, base))
