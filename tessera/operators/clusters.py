@@ -11,8 +11,8 @@ are few however many readings there are.  The work narrows down to them:
 3. Only places in the squares left open are compared with places, and only with those in
    squares that their circle cuts through.
 
-Clusters are joined in the same way: squares wholly within reach of each other first, single places
-only between clusters that are still apart.  Readings at one place count as one place with a
+Clusters are joined in the same way: squares side by side first, then those wholly within reach of
+each other, and single places only between clusters that no square joins.  Readings at one place count as one place with a
 weight, so a device that always reports the same place costs nothing.
 """
 
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.components import connected_components
+from tessera.operators.ordering import slice_count
 from tessera.plans.storage import new_work_dir
 from tessera.plans.tables import write_table
 
@@ -30,6 +31,8 @@ SPLIT = 8
 #: From here on two different 32-bit coordinates are more than any sensible reach apart.
 _SPARSE = 2.0**40
 _SQUARE = ["sx", "sy"]
+#: Half of the squares next to a square; the other half sees it from there.
+_NEXT = [(0, 1), (1, -1), (1, 0), (1, 1)]
 
 
 def _square(v: Column, side: float) -> Column:
@@ -80,6 +83,11 @@ def density_clusters(points: DataFrame, reach: float = 50.0, parts: int = 1000)
     spark = points.sparkSession
     folder = new_work_dir(spark, "clusters")
     side = reach / SPLIT
+
+    def spread(df: DataFrame, name: str) -> DataFrame:
+        """A table in as many files as there are slices: few rows here can make many in the next step."""
+        return write_table(df.repartition(slice_count(spark)), f"{folder}/{name}")
+
     near = (F.col("x") - F.col("t_x")) * (F.col("x") - F.col("t_x")) + (F.col("y") - F.col("t_y")) * (
         F.col("y") - F.col("t_y")
     ) <= reach * reach
@@ -108,10 +116,10 @@ def density_clusters(points: DataFrame, reach: float = 50.0, parts: int = 1000)
     places = close.groupBy("x", "y", *_SQUARE).agg(
         F.sum("n").alias("n"), F.min("first").alias("first"), F.first("dense").alias("dense")
     )
-    places = write_table(places, f"{folder}/places")
+    places = spread(places, "places")
 
     # 2. squares settled by counts alone
-    squares = write_table(places.groupBy(*_SQUARE).agg(F.sum("n").alias("n"), F.first("dense").alias("dense")), f"{folder}/squares")
+    squares = spread(places.groupBy(*_SQUARE).agg(F.sum("n").alias("n"), F.first("dense").alias("dense")), "squares")
     whole, partly = _offsets(whole=True), _offsets(whole=False)
     open_squares = squares.filter("dense").select(*_SQUARE)
 
@@ -133,31 +141,36 @@ def density_clusters(points: DataFrame, reach: float = 50.0, parts: int = 1000)
         .filter((F.col("sure") + F.col("more")) * parts >= total)
     )
     columns = ["x", "y", *_SQUARE, "n", "first"]
-    core = write_table(settled.select(*columns).unionByName(counts.select(*columns)), f"{folder}/core")
+    core = spread(settled.select(*columns).unionByName(counts.select(*columns)), "core")
 
-    # clusters of squares with core places, then of places between clusters still apart
+    # clusters of neighbouring squares with core places, then of those that reach each other
     named = write_table(core.groupBy(*_SQUARE).agg(F.min("first").alias("first")), f"{folder}/named")
-    sure = _around(named, whole).join(_there(named, "first"), ["tx", "ty"]).select("first", "t_first")
-    tied = connected_components(sure).select(F.col("id").alias("first"), "component")
+    side_by_side = _around(named, _NEXT).join(_there(named, "first"), ["tx", "ty"]).select("first", "t_first")
+    tied = connected_components(side_by_side).select(F.col("id").alias("first"), "component")
     group = F.coalesce("component", "first").alias("cluster")
-    rough = write_table(named.join(tied, "first", "left").select(*_SQUARE, group), f"{folder}/rough")
-    apart = (
-        _around(rough, partly)
-        .join(_there(rough, "cluster"), ["tx", "ty"])
-        .filter("cluster < t_cluster")
+    rough = spread(named.join(tied, "first", "left").select(*_SQUARE, group), "rough")
+    pair = ["cluster", "t_cluster"]
+
+    def meeting(offsets: list[tuple[int, int]]) -> DataFrame:
+        return _around(rough, offsets).join(_there(rough, "cluster"), ["tx", "ty"]).filter("cluster < t_cluster")
+
+    joined = write_table(meeting(whole).select(*pair).distinct(), f"{folder}/joined")
+    by_place = (
+        meeting(partly)
+        .join(joined, pair, "left_anti")
         .join(core.select(*_SQUARE, "x", "y"), _SQUARE)
         .join(_there(core, "x", "y"), ["tx", "ty"])
         .filter(near)
-        .select("cluster", "t_cluster")
+        .select(*pair)
         .distinct()
     )
-    merged = connected_components(apart).select(F.col("id").alias("cluster"), "component")
+    merged = connected_components(joined.unionByName(by_place)).select(F.col("id").alias("cluster"), "component")
     final = F.coalesce("component", "cluster").alias("cluster_id")
     clusters = write_table(rough.join(merged, "cluster", "left").select(*_SQUARE, final), f"{folder}/clusters")
 
     # readings on the border: by whole squares first, by places where a circle cuts a square
     outer = places.join(core.select("x", "y"), ["x", "y"], "left_anti").select("x", "y", *_SQUARE, "n")
-    outer = write_table(outer, f"{folder}/outer")
+    outer = spread(outer, "outer")
     beside = _there(clusters, "cluster_id")
     key = ["x", "y", "n", "t_cluster_id"]
     certain = _around(outer, whole).join(beside, ["tx", "ty"]).select(*key).distinct()
