@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tessera.llm import (
     bpe,
+    contact_data,
+    copied_runs,
     embeddings,
     lexical,
     mixing,
@@ -122,6 +124,19 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     return passages.repeated_passages(read_table(spark, base, "documents")).withColumnRenamed("id", "doc_id")
 
 
+def copied_passages(spark: SparkSession, base: str) -> DataFrame:
+    """The runs of 50 or more words that stand word for word at an earlier place, to be removed."""
+    found = copied_runs.copied_runs(read_table(spark, base, "documents"))
+    return found.withColumnsRenamed({"id": "doc_id", "first_id": "first_doc_id"})
+
+
+def documents_without_contacts(spark: SparkSession, base: str) -> DataFrame:
+    """Every document with its addresses, card and phone numbers replaced in their layout, under the session's key."""
+    new = contact_data.contacts_replaced(F.col("text"), pseudonyms.secret_key(spark)).alias("new")
+    documents = read_table(spark, base, "documents").select("doc_id", new)
+    return documents.select("doc_id", "new.text", F.col("new.replaced").alias("n_replaced"))
+
+
 def ranked_documents(spark: SparkSession, base: str) -> DataFrame:
     """The ten documents that match each benchmark item best by its words."""
     return lexical.rank(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
