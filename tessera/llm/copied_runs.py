@@ -3,10 +3,12 @@
 A window is ``words`` words in a row.  It is a copy if the same words also start
 earlier: in a document with a smaller id or nearer the start of its own.  Hashing
 and moving every window of every text would take several times the size of the
-input, so the work is done in two steps.  Each window has an anchor, the half as
-long word sequence in it with the smallest hash.  Neighbouring windows mostly share
-theirs, and equal windows have equal anchors.  Only texts with anchors that occur
-more than once are read again, and only windows around these are compared.
+input, so windows go in stretches.  Each window has an anchor, the half as long word
+sequence in it with the smallest hash.  Neighbouring windows mostly share theirs,
+and they make a stretch.  Equal windows have equal anchors, so only texts with
+anchors that occur more than once are read again.  Of equal stretches all but the
+earliest are copies as a whole.  Single windows are compared only where different
+stretches have one anchor, at the ends of what texts share.
 """
 
 from __future__ import annotations
@@ -106,38 +108,70 @@ def copied_runs(docs: DataFrame, words: int = 50, id_col: str = "doc_id", text_c
         places, anchors, _, _ = windows(text, words)
         return {"anchor": anchors[np.unique(places, return_index=True)[1]]}
 
-    def windows_of(text: str, wanted: np.ndarray) -> dict[str, np.ndarray]:
-        _, anchors, own, spans = windows(text, words)
-        at = np.flatnonzero(np.isin(anchors, wanted))
-        return {
-            "anchor": anchors[at], "window": own[at], "at": at, "start": spans[at, 0], "end": spans[at + words - 1, 1]
-        }
+    def stretches_of(text: str, wanted: np.ndarray) -> dict[str, np.ndarray]:
+        places, anchors, own, spans = windows(text, words)
+        low = np.unique(places, return_index=True)[1]
+        high = np.append(low[1:], len(own)) - 1
+        chosen = np.isin(anchors[low], wanted)
+        low, high = low[chosen], high[chosen]
+        start, end = spans[:, 0], spans[words - 1 :, 1]
+        found = {"anchor": anchors[low], "at": low, "last": high, "start": start[low], "end": end[high]}
+        for name, values in {"windows": own, "starts": start, "ends": end}.items():
+            found[name] = np.empty(len(low), object)
+            found[name][:] = [values[i : j + 1] for i, j in zip(low, high)]
+        return found
 
     anchors = texts.mapInPandas(_rows(anchors_of, ["text"]), "id long, anchor long").checkpoint()
     repeated = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).filter("times > 1").select("anchor")
     wanted = _with(anchors, repeated, ["anchor"]).groupBy("id").agg(F.collect_set("anchor").alias("wanted"))
+    lists = "windows array<long>, starts array<int>, ends array<int>"
     found = (
         texts.join(wanted, "id")
         .mapInPandas(
-            _rows(windows_of, ["text", "wanted"]), "id long, anchor long, window long, at long, start long, end long"
+            _rows(stretches_of, ["text", "wanted"]),
+            f"id long, anchor long, at int, last int, start int, end int, {lists}",
         )
+        .withColumn("content", F.xxhash64("windows"))
         .checkpoint()
     )
-    keys = ["anchor", "window"]
     place = F.struct("id", "at", "start")
-    first = found.groupBy(*keys).agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first < last")
-    copies = _with(found, first.drop("last"), keys).filter((F.col("id") != F.col("first.id")) | (F.col("at") != F.col("first.at")))
+    classes = found.groupBy("anchor", "content").agg(F.min(place).alias("first")).checkpoint()
+    kinds = classes.groupBy("anchor").agg((F.count(F.lit(1)) > 1).alias("mixed"))
+    earliest = (F.col("id") == F.col("first.id")) & (F.col("at") == F.col("first.at"))
+    open_ends = F.col("mixed") & earliest
+    parts = (
+        _with(found, _with(classes, kinds, ["anchor"]), ["anchor", "content"])
+        .filter(F.col("mixed") | ~earliest)
+        .withColumn("windows", F.when(open_ends, F.col("windows")).otherwise(F.slice("windows", 1, 1)))
+        .withColumn("single", F.when(open_ends, F.arrays_zip("windows", "starts", "ends")))
+        .select("id", "anchor", "at", "last", "start", "end", "first", "mixed", F.col("windows")[0].alias("window"), "single")
+        .checkpoint()
+    )
+    single = parts.filter("single is not null").select("id", "anchor", "at", F.posexplode("single").alias("place", "one")).select(
+        "id", "anchor", F.col("one.windows").alias("window"), (F.col("at") + F.col("place")).alias("at"),
+        (F.col("at") + F.col("place")).alias("last"), F.col("one.starts").alias("start"), F.col("one.ends").alias("end"),
+    )
+    keys = ["anchor", "window"]
+    known = single.groupBy(*keys).agg(F.min(place).alias("first"))
+    columns = ["id", "at", "last", "start", "end", "first"]
+    unsure = single.unionByName(parts.filter("mixed and single is null").select(*single.columns))
+    copies = (
+        _with(unsure, known, keys)
+        .filter(~earliest)
+        .select(*columns)
+        .unionByName(parts.filter("not mixed").select(*columns))
+    )
     in_text = Window.partitionBy("id").orderBy("at")
-    apart = F.coalesce(F.col("at") - F.lag("at").over(in_text) > words, F.lit(True))
+    apart = F.coalesce(F.col("at") - F.lag("last").over(in_text) > words, F.lit(True))
     return (
         copies.withColumn("apart", apart.cast("int"))
         .withColumn("run", F.sum("apart").over(in_text))
         .groupBy("id", "run")
         .agg(
-            F.min("start").alias("start_char"),
-            F.max("end").alias("end_char"),
-            (F.max("at") - F.min("at") + words).alias("n_words"),
+            F.min("start").cast("long").alias("start_char"),
+            F.max("end").cast("long").alias("end_char"),
+            (F.max("last") - F.min("at") + words).cast("long").alias("n_words"),
             F.min_by("first", "at").alias("first"),
         )
-        .select("id", "start_char", "end_char", "n_words", F.col("first.id").alias("first_id"), F.col("first.start").alias("first_char"))
+        .select("id", "start_char", "end_char", "n_words", F.col("first.id").alias("first_id"), F.col("first.start").cast("long").alias("first_char"))
     )
