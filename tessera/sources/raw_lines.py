@@ -30,6 +30,16 @@ def drop_carriage_return(line: Column) -> Column:
     return F.regexp_replace(line, r"\r\z", "")
 
 
+def without_skipped(lines: DataFrame, header: bool = False) -> DataFrame:
+    """The lines that a parser calls good or bad: neither empty nor, with ``header``, the first of a file.
+
+    Filtering on the parsed ``status`` gives the same lines, but Spark then moves the filter
+    below the parser's projections and splits each line again for every use of a field.
+    """
+    kept = lines.filter(F.coalesce(drop_carriage_return(F.col("line")) != "", F.lit(True)))
+    return kept.filter(F.coalesce(F.col("line_no") != 1, F.lit(True))) if header else kept
+
+
 def split_quoted(line: Column) -> Column:
     """Split on commas outside double quotes, keeping any quotes (see :func:`unquote`).
 

@@ -37,7 +37,7 @@ from tessera.operators.deliveries import latest_per_key
 from tessera.operators.readings import delay_micros
 from tessera.plans.tables import BATCH, BatchLog, TallyLog, UpsertLog
 from tessera.sources.files import number_lines, with_origin
-from tessera.sources.raw_lines import BAD, GOOD, PURCHASE_FIELDS, parse_point_lines, parse_purchase_lines
+from tessera.sources.raw_lines import BAD, GOOD, PURCHASE_FIELDS, parse_point_lines, parse_purchase_lines, without_skipped
 
 LINE_KEYS = ["file_name", "line_no"]
 LINE_SCHEMA = StructType().add("file_name", "string").add("line_no", "long").add("line", "string")
@@ -111,11 +111,12 @@ class _LineIngest(_StreamJob):
     fields: StructType
 
     def parse(self, lines: DataFrame) -> DataFrame:
+        """The typed fields and the ``status`` of all lines but those to skip."""
         raise NotImplementedError
 
     def queries(self, spark):
         parsed = self.parse(self.stream(spark).select("file_name", "line_no", "line"))
-        kept = parsed.filter(F.col("status").isin(GOOD, BAD)).select(*LINE_KEYS, "line", *self.fields.names, "status")
+        kept = parsed.select(*LINE_KEYS, "line", *self.fields.names, "status")
         sink = kept.writeStream.format("parquet").partitionBy("status").option("checkpointLocation", self.checkpoint("ingest"))
         return [sink.trigger(availableNow=True).start(f"{self.root}/lines")]
 
@@ -138,7 +139,7 @@ class PurchaseLineIngest(_LineIngest):
     fields = PURCHASE_SCHEMA
 
     def parse(self, lines):
-        return parse_purchase_lines(lines)
+        return parse_purchase_lines(without_skipped(lines))
 
 
 class PointLineIngest(_LineIngest):
@@ -147,7 +148,7 @@ class PointLineIngest(_LineIngest):
     fields = StructType().add("x", "float").add("y", "float")
 
     def parse(self, lines):
-        return parse_point_lines(lines)
+        return parse_point_lines(without_skipped(lines, header=True))
 
 
 # ---- stateful aggregations ---------------------------------------------------------
@@ -391,7 +392,7 @@ class PointFileHotspots(_TextFiles):
 
     def take(self, lines, batch_id):
         spark = lines.sparkSession
-        parsed = parse_point_lines(lines).filter(F.col("status").isin(GOOD, BAD))
+        parsed = parse_point_lines(without_skipped(lines, header=True))
         reason = F.when(F.col("status") == BAD, "unparsable").otherwise(rejection_reason(F.col("x"), F.col("y"), self.spec.dims()))
         checked = parsed.withColumn("reason", reason).persist()
         self.quarantine.write(checked.filter("reason is not null").select(*LINE_SCHEMA.names, "reason"), batch_id)

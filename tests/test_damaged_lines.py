@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import float32_text, split_fields
 from tessera.operators.ranking import global_rank
 from tessera.operators.readings import spread_of_counts
-from tessera.sources.raw_lines import parse_point_lines, parse_purchase_lines
+from tessera.sources.raw_lines import parse_point_lines, parse_purchase_lines, without_skipped
 
 
 def parsed(spark, line: str):
@@ -39,6 +39,17 @@ def test_only_one_trailing_carriage_return_is_dropped(spark, line, status):
     assert parsed(spark, line).status == status
 
 
+def test_skipped_lines_are_left_out_before_any_line_is_split(spark):
+    rows = [("f", 1, "x,y"), ("f", 2, ""), ("f", 3, "\r"), ("f", 4, "1,2"), ("f", 5, "\r\r"), ("f", None, "1,2,3.00,4,d"), ("f", 6, None)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    for parse, header in ((parse_purchase_lines, False), (parse_point_lines, True)):
+        kept = parse(without_skipped(lines, header))
+        want = [r for r in parse(lines).collect() if r.status in ("good", "bad")]
+        assert kept.collect() == want and want
+        plan = kept._jdf.queryExecution().optimizedPlan().toString()
+        assert not any("split(" in line for line in plan.splitlines() if "Filter" in line)
+
+
 def test_carriage_returns_are_kept_in_text(spark):
     assert parsed(spark, "1,2,3.00,4,x\r\r").description == "x\r"
     lines = spark.createDataFrame([("f", 2, "1.0\r,2.0")], "file_name string, line_no long, line string")
