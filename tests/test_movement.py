@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from tessera.functions.grid import GridSpec
+from tessera.operators import tracks
 from tessera.operators.encounters import encounters
 from tessera.operators.quadtree import adaptive_squares
 from tessera.operators.spacetime import space_time_hotspots
@@ -94,3 +95,15 @@ def test_empty_and_even_tables(spark):
     assert space_time_hotspots(none, GridSpec()).count() == 0
     even = table(spark, [(i, 1, 250.0 + 500 * (i // 2), 250.0 + 500 * (i % 2), START) for i in range(4)])
     assert space_time_hotspots(even, GridSpec(1000, 1000, 500)).count() == 0
+
+
+def test_more_readings_are_sorted_by_more_tasks(spark, rows, monkeypatch):
+    spec = GridSpec(10000, 10000, 50)
+    want = cell_flows(table(spark, rows), spec).collect()
+    monkeypatch.setattr(tracks, "TASK_ROWS", 10)
+    flows = cell_flows(table(spark, rows), spec)
+    assert sorted(flows.collect()) == sorted(want)
+    tasks = -(-len(rows) // 10)
+    plan = flows._jdf.queryExecution().optimizedPlan().toString()
+    assert all(f"{tasks}" in line for line in plan.splitlines() if "RepartitionByExpression" in line)
+    assert plan.count("RepartitionByExpression") >= 3
