@@ -1,10 +1,11 @@
 """Devices that were near each other at the same time.
 
-Space and time are cut into boxes twice as wide as the reach of an encounter.  A reading of
-the lesser device stands in its own box alone, one of the greater device in every box that its
-reach touches, two in each direction.  So each pair of near readings meets in exactly one box,
-whatever borders lie between them.  Boxes with many readings are split into parts, and
-no task has to compare more than one part of a box.
+Space is cut into boxes twice as wide as the reach of an encounter, time into spans four times as
+long as it, which makes fewer copies.  A reading of the lesser device stands in its own box alone,
+one of the greater device in every box that its reach touches: two in each direction of space, one or
+two in time.  So each pair of near readings meets in exactly one box, whatever borders lie between
+them.  Boxes with many readings are split into parts, and no task has to compare more than one part
+of a box.
 """
 
 from __future__ import annotations
@@ -53,22 +54,21 @@ def encounters(points: DataFrame, reach: float = 50.0, seconds: int = 300, part_
     seen = points.filter(finite & (F.abs("y") < float("inf"))).dropDuplicates(["point_id"])
     x, y, t = F.col("x").cast("double"), F.col("y").cast("double"), F.unix_micros("recorded_at")
     micros = seconds * 1_000_000
-    axes = {"bx": (x, reach), "by": (y, reach), "bt": (t.cast("double"), float(micros))}
-    seen = seen.select(
-        "point_id", "source_id", x.alias("x"), y.alias("y"), t.alias("t"),
-        *(_box(v, 2 * r).alias(name) for name, (v, r) in axes.items()),
-        *(F.sequence(_box(v - r, 2 * r), _box(v + r, 2 * r)).alias(f"{name}s") for name, (v, r) in axes.items()),
-    )
-    seen = write_table(seen, f"{folder}/readings")
+    # value, reach and side of a box along each axis
+    axes = {"bx": (x, reach, 2 * reach), "by": (y, reach, 2 * reach), "bt": (t.cast("double"), float(micros), 4.0 * micros)}
+    seen = write_table(seen.select("point_id", "source_id", "x", "y", "recorded_at"), f"{folder}/readings")
+    place = x.alias("x"), y.alias("y"), t.alias("t")
+    around = (F.sequence(_box(v - r, side), _box(v + r, side)).alias(name) for name, (v, r, side) in axes.items())
+    other = seen.select("source_id", *place, *around)
+    seen = seen.select("point_id", "source_id", *place, *(_box(v, side).alias(name) for name, (v, _, side) in axes.items()))
 
     # written as a table, since Spark knows the size of a table and broadcasts only a small one
     boxes = seen.groupBy(*axes).agg(F.ceil(F.count("*") / part_rows).cast("int").alias("parts")).filter("parts > 1")
     crowded = write_table(boxes, f"{folder}/crowded")
     parts = F.coalesce("parts", F.lit(1))
     one = seen.join(crowded, list(axes), "left").withColumn("part", F.pmod(F.xxhash64("point_id"), parts).cast("int"))
-    other = seen.drop(*axes)
     for name in axes:
-        other = other.withColumn(name, F.explode(f"{name}s"))
+        other = other.withColumn(name, F.explode(name))
     other = other.join(crowded, list(axes), "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
 
     a, b = one.alias("a"), other.alias("b")

@@ -97,6 +97,15 @@ def test_empty_and_even_tables(spark):
     assert space_time_hotspots(even, GridSpec(1000, 1000, 500)).count() == 0
 
 
+def test_encounters_cross_spans_of_time_and_store_only_readings(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tessera.operators.encounters.new_work_dir", lambda session, name: f"{tmp_path}/{name}")
+    places = [(i, i % 2, 10.0, 10.0, START + dt.timedelta(seconds=150 * i)) for i in range(40)]
+    (found,) = encounters(table(spark, places)).collect()
+    assert (found.source_a, found.source_b, found.n_encounters) == (0, 1, 39)
+    stored = spark.read.parquet(f"{tmp_path}/encounters/readings")
+    assert stored.columns == ["point_id", "source_id", "x", "y", "recorded_at"]
+
+
 def test_more_readings_are_sorted_by_more_tasks(spark, rows, monkeypatch):
     spec = GridSpec(10000, 10000, 50)
     want = cell_flows(table(spark, rows), spec).collect()
