@@ -9,9 +9,10 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 
 from tessera.functions.grid import GridSpec
-from tessera.operators import tracks
+from tessera.operators import clustering, tracks
 from tessera.operators.encounters import encounters
 from tessera.operators.quadtree import adaptive_squares
 from tessera.operators.spacetime import space_time_hotspots
@@ -116,3 +117,17 @@ def test_more_readings_are_sorted_by_more_tasks(spark, rows, monkeypatch):
     plan = flows._jdf.queryExecution().optimizedPlan().toString()
     assert all(f"{tasks}" in line for line in plan.splitlines() if "RepartitionByExpression" in line)
     assert plan.count("RepartitionByExpression") >= 3
+
+
+def test_training_input_is_dealt_out(spark, monkeypatch):
+    points = spark.range(0, 1000, 1, 1).selectExpr("float(id % 40) x", "float(id div 40) y")
+    seen, fit = [], KMeans.fit
+
+    def noted(self, df):
+        seen.append(df.rdd.getNumPartitions())
+        return fit(self, df)
+
+    monkeypatch.setattr(KMeans, "fit", noted)
+    monkeypatch.setattr(clustering, "PART_ROWS", 100)
+    assert sum(r.n_points for r in clustering.cluster_summary(points, k=3).collect()) == 1000
+    assert seen == [10]
