@@ -158,6 +158,22 @@ def test_edited_copies_share_passages(spark):
     assert all(found[i].removals == (found[i].repeats if i % 2 else 0) for i in found)
 
 
+def test_edited_passages_inside_long_texts_are_found(spark):
+    # invented texts; each odd id holds a passage of 40 words of the text before it with one word changed
+    rng, rows = random.Random(11), []
+    for i in range(0, 400, 2):
+        passage = sentence(rng, 40).split()
+        copy = list(passage)
+        copy[20 if i % 4 else rng.randrange(40)] = "edited"
+        rows += [(i + j, f"{sentence(rng, 90)} {' '.join(p)} {sentence(rng, 90)}") for j, p in enumerate((passage, copy))]
+    alone = [(1000 + i, sentence(rng, 200)) for i in range(50)]
+    found = {r.id: r for r in passages.repeated_passages(spark.createDataFrame(rows + alone, "doc_id long, text string")).collect()}
+    assert max(found) < 400 and len(found) >= 0.9 * 400
+    assert {i for i in range(2, 400, 4)} <= set(found)  # changed in the middle
+    assert all(found[i].removals == (found[i].repeats if i % 2 else 0) for i in found)
+    assert all(69 < p.first_word < 131 for r in found.values() for p in r.passages)
+
+
 def test_pseudonyms_keep_formats_and_link_equal_values():
     # invented values in the formats that the operator knows
     hide = pseudonyms.Pseudonymiser("key").replace
