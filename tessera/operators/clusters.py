@@ -8,16 +8,22 @@ are few however many readings there are.  The work narrows down to them:
    size.  All other readings are left aside but for those next to these blocks.
 2. Blocks are cut into ``SPLIT`` x ``SPLIT`` squares.  Counts of the squares that lie wholly
    within reach, and of those that reach touches, settle most squares without looking at a reading.
-3. Only places in the squares left open are compared with places, and only with those in
+3. Squares left open are halved, and again as long as they hold many places.  What lay wholly within
+   reach stays counted, so only what the circle cuts through is looked at anew.  Squares shrink
+   as the table grows, and the work grows with the readings instead of their square.
+4. Only places in the squares left open at last are compared with places, and only with those in
    squares that their circle cuts through.
 
 Clusters are joined in the same way: squares side by side first, then those wholly within reach of
-each other, and single places only between clusters that no square joins.  Readings at one place count as one place with a
+each other, and halved squares and single places only between clusters that no square joins.  Readings at one place count as one place with a
 weight, so a device that always reports the same place costs nothing.
 """
 
 from __future__ import annotations
 
+import functools
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,19 +37,25 @@ SPLIT = 8
 #: From here on two different 32-bit coordinates are more than any sensible reach apart.
 _SPARSE = 2.0**40
 _SQUARE = ["sx", "sy"]
+#: Squares are halved until comparing their places costs less than this many times the next halving ...
+_WORTH = 8
+#: ... or so few comparisons are left that a further step is not worth its start.
+_FEW = 100_000_000
+#: Places that so many halvings do not part are compared one by one; offsets double with each.
+_FINEST = 7
 #: Half of the squares next to a square; the other half sees it from there.
 _NEXT = [(0, 1), (1, -1), (1, 0), (1, 1)]
 
 
-def _square(v: Column, side: float) -> Column:
-    """The square of a coordinate along one axis.
+def _square(v: Column, side: float, level: int = 0) -> Column:
+    """The square of a coordinate along one axis, its side halved ``level`` times.
 
     Huge coordinates get a square for each value, far from all others, made of their
     exponent and mantissa.
     """
     power = F.floor(F.log2(F.abs(v)))
     own = (power * 2**26 + F.abs(v) / F.pow(F.lit(2.0), power - 23)) * 1024 + 2.0**45
-    return F.when(F.abs(v) < _SPARSE, F.floor(v / side)).otherwise((F.signum(v) * own).cast("long"))
+    return F.when(F.abs(v) < _SPARSE, F.floor(v / (side / 2**level))).otherwise((F.signum(v) * own).cast("long") * 2**level)
 
 
 def _offsets(whole: bool) -> list[tuple[int, int]]:
@@ -59,6 +71,20 @@ def _offsets(whole: bool) -> list[tuple[int, int]]:
     return found
 
 
+def _halved(cut: list[tuple[int, int]], split: int) -> list[tuple[int, int, int, int, bool]]:
+    """What becomes of the offsets that the circle cuts when squares are halved to ``split`` a block.
+
+    Each has the half along x and y that it is seen from, the offset there, and whether the square
+    lies wholly within reach.  Squares out of reach are left out.
+    """
+    found = []
+    for px, py, a, b in itertools.product((0, 1), repeat=4):
+        for i, j in ((2 * i + a - px, 2 * j + b - py) for i, j in cut):
+            if max(abs(i) - 1, 0) ** 2 + max(abs(j) - 1, 0) ** 2 <= split**2:
+                found.append((px, py, i, j, (abs(i) + 1) ** 2 + (abs(j) + 1) ** 2 <= split**2))
+    return found
+
+
 def _around(squares: DataFrame, offsets: list[tuple[int, int]]) -> DataFrame:
     """``squares`` once for each offset, with the square there as ``tx, ty``."""
     listed = F.array(*(F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in offsets))
@@ -71,6 +97,83 @@ def _there(df: DataFrame, *columns: str) -> DataFrame:
     return df.select(F.col("sx").alias("tx"), F.col("sy").alias("ty"), *(F.col(c).alias(f"t_{c}") for c in columns))
 
 
+def _near(reach: float) -> Column:
+    """Whether the places ``x, y`` and ``t_x, t_y`` are within reach of each other."""
+    dx, dy = F.col("x") - F.col("t_x"), F.col("y") - F.col("t_y")
+    return dx * dx + dy * dy <= reach * reach
+
+
+def _reached(
+    asked: DataFrame, one: DataFrame, other: DataFrame, key: list[str], need: int, reach: float, folder: str
+) -> DataFrame:
+    """The places of ``one`` with at least ``need`` readings of ``other`` within reach, with the ``key`` of those.
+
+    ``asked`` has the squares and keys in question; readings count for each key by themselves.  Both
+    tables of places have ``x, y, n``, and ``other`` has the key.
+    """
+    spark, side = asked.sparkSession, reach / SPLIT
+
+    def squares(places: DataFrame, level: int, *names: str) -> DataFrame:
+        return places.withColumns({c: _square(F.col(v), side, level) for c, v in zip(names, "xy")})
+
+    def spread(df: DataFrame, name: str) -> DataFrame:
+        return write_table(df.repartition(slice_count(spark)), f"{folder}/{name}-{level}")
+
+    level, split, found = 0, SPLIT, []
+    cut = _offsets(whole=False)
+    ring = [(px, py, i, j, w) for px in (0, 1) for py in (0, 1) for w in (True, False) for i, j in _offsets(whole=w)]
+    left = asked.select(F.col("sx").alias("ux"), F.col("sy").alias("uy"), *key, F.lit(0).cast("long").alias("sure"))
+    while True:
+        up = 1 if level else 0
+        own = squares(one, level, *_SQUARE).groupBy(*_SQUARE).agg(F.count(F.lit(1)).alias("k"))
+        own = own.withColumns({"ux": F.shiftright("sx", up), "uy": F.shiftright("sy", up)}).join(left, ["ux", "uy"])
+        own = spread(own.drop("ux", "uy"), "halves")
+        there = squares(other, level, "tx", "ty").groupBy("tx", "ty", *key)
+        there = write_table(there.agg(F.sum("n").alias("t_n"), F.count(F.lit(1)).alias("t_k")), f"{folder}/there-{level}")
+        offsets = F.broadcast(spark.createDataFrame(ring, "px int, py int, i int, j int, whole boolean"))
+        half = (F.col("sx").bitwiseAND(1) == F.col("px")) & (F.col("sy").bitwiseAND(1) == F.col("py"))
+        bounds = (
+            own.join(offsets, half)
+            .withColumns({"tx": F.col("sx") + F.col("i"), "ty": F.col("sy") + F.col("j")})
+            .join(there, ["tx", "ty", *key])
+            .groupBy(*_SQUARE, *key, "sure", "k")
+            .agg(
+                F.sum("t_n").alias("all"),
+                F.sum(F.when(F.col("whole"), F.col("t_n")).otherwise(0)).alias("more"),
+                F.sum(F.when(F.col("whole"), 0).otherwise(F.col("t_k"))).alias("t_k"),
+            )
+            .filter(F.col("sure") + F.col("all") >= need)
+            .select(*_SQUARE, *key, (F.col("sure") + F.col("more")).alias("sure"), (F.col("k") * F.col("t_k")).alias("pairs"))
+        )
+        bounds = write_table(bounds, f"{folder}/bounds-{level}")
+        placed = squares(one, level, *_SQUARE)
+        found.append(placed.join(bounds.filter(F.col("sure") >= need).drop("sure", "pairs"), _SQUARE).select(*one.columns, *key))
+        unsettled = bounds.filter(F.col("sure") < need).drop("pairs")
+        pairs, count = bounds.filter(F.col("sure") < need).agg(F.sum("pairs"), F.count(F.lit(1))).first()
+        if not pairs or pairs <= max(_FEW, _WORTH * count * len(cut)) or level == _FINEST:
+            break
+        level, split = level + 1, 2 * split
+        ring = _halved(cut, split)
+        cut = [(i, j) for px, py, i, j, whole in ring if not (px or py or whole)]
+        left = unsettled.withColumnsRenamed({"sx": "ux", "sy": "uy"})
+
+    if pairs:
+        offsets = F.broadcast(spark.createDataFrame(cut, "i int, j int"))
+        beside = squares(other, level, "tx", "ty").select("tx", "ty", *key, F.col("x").alias("t_x"), F.col("y").alias("t_y"), F.col("n").alias("t_n"))
+        own = [c for c in one.columns if c not in _SQUARE]
+        single = (
+            placed.select(*own, *_SQUARE).join(unsettled, _SQUARE)
+            .crossJoin(offsets)
+            .withColumns({"tx": F.col("sx") + F.col("i"), "ty": F.col("sy") + F.col("j")})
+            .join(beside, ["tx", "ty", *key])
+            .filter(_near(reach))
+            .groupBy(*own, *key, "sure").agg(F.sum("t_n").alias("more"))
+            .filter(F.col("sure") + F.col("more") >= need)
+        )
+        found.append(single.select(*own, *key))
+    return functools.reduce(DataFrame.unionByName, (f.select(*(c for c in one.columns if c not in _SQUARE), *key) for f in found))
+
+
 def density_clusters(points: DataFrame, reach: float = 50.0, parts: int = 1000) -> DataFrame:
     """``cluster_id, n_core, n_border, n_devices, min_x, max_x, min_y, max_y`` of each dense cluster.
 
@@ -88,10 +191,6 @@ def density_clusters(points: DataFrame, reach: float = 50.0, parts: int = 1000)
         """A table in as many files as there are slices: few rows here can make many in the next step."""
         return write_table(df.repartition(slice_count(spark)), f"{folder}/{name}")
 
-    near = (F.col("x") - F.col("t_x")) * (F.col("x") - F.col("t_x")) + (F.col("y") - F.col("t_y")) * (
-        F.col("y") - F.col("t_y")
-    ) <= reach * reach
-
     finite = (F.abs("x") < float("inf")) & (F.abs("y") < float("inf"))  # false for NaN, the greatest number
     seen = points.filter(finite).dropDuplicates(["point_id"])
     x, y = (F.col(c).cast("double").alias(c) for c in "xy")
@@ -118,30 +217,11 @@ def density_clusters(points: DataFrame, reach: float = 50.0, parts: int = 1000)
     )
     places = spread(places, "places")
 
-    # 2. squares settled by counts alone
-    squares = spread(places.groupBy(*_SQUARE).agg(F.sum("n").alias("n"), F.first("dense").alias("dense")), "squares")
-    whole, partly = _offsets(whole=True), _offsets(whole=False)
-    open_squares = squares.filter("dense").select(*_SQUARE)
-
-    def counted(offsets: list[tuple[int, int]], name: str) -> DataFrame:
-        around = _around(open_squares, offsets).join(_there(squares, "n"), ["tx", "ty"])
-        return around.groupBy(*_SQUARE).agg(F.sum("t_n").alias(name))
-
-    bounds = counted(whole, "sure").join(counted(partly, "more"), _SQUARE, "left").fillna(0, ["more"])
-    bounds = write_table(bounds.filter((F.col("sure") + F.col("more")) * parts >= total), f"{folder}/bounds")
-
-    # 3. places compared one by one where counts leave it open
-    settled = places.join(bounds.filter(F.col("sure") * parts >= total).select(*_SQUARE), _SQUARE, "left_semi")
-    unsettled = places.join(bounds.filter(F.col("sure") * parts < total).select(*_SQUARE, "sure"), _SQUARE)
-    counts = (
-        _around(unsettled, partly)
-        .join(_there(places, "x", "y", "n"), ["tx", "ty"])
-        .filter(near)
-        .groupBy("x", "y", *_SQUARE, "first", "sure").agg(F.first("n").alias("n"), F.sum("t_n").alias("more"))
-        .filter((F.col("sure") + F.col("more")) * parts >= total)
-    )
-    columns = ["x", "y", *_SQUARE, "n", "first"]
-    core = spread(settled.select(*columns).unionByName(counts.select(*columns)), "core")
+    # 2. to 4. squares settled by counts, and places compared one by one where counts leave it open
+    open_squares = places.filter("dense").select(*_SQUARE).distinct()
+    need = -(-total // parts)
+    core = _reached(open_squares, places.drop("dense"), places, [], need, reach, f"{folder}/core_places")
+    core = spread(core.withColumns({"sx": _square(F.col("x"), side), "sy": _square(F.col("y"), side)}), "core")
 
     # clusters of neighbouring squares with core places, then of those that reach each other
     named = write_table(core.groupBy(*_SQUARE).agg(F.min("first").alias("first")), f"{folder}/named")
@@ -151,42 +231,30 @@ def density_clusters(points: DataFrame, reach: float = 50.0, parts: int = 1000)
     rough = spread(named.join(tied, "first", "left").select(*_SQUARE, group), "rough")
     pair = ["cluster", "t_cluster"]
 
+    whole, partly = _offsets(whole=True), _offsets(whole=False)
+
     def meeting(offsets: list[tuple[int, int]]) -> DataFrame:
         return _around(rough, offsets).join(_there(rough, "cluster"), ["tx", "ty"]).filter("cluster < t_cluster")
 
     joined = write_table(meeting(whole).select(*pair).distinct(), f"{folder}/joined")
-    by_place = (
-        meeting(partly)
-        .join(joined, pair, "left_anti")
-        .join(core.select(*_SQUARE, "x", "y"), _SQUARE)
-        .join(_there(core, "x", "y"), ["tx", "ty"])
-        .filter(near)
-        .select(*pair)
-        .distinct()
-    )
+    apart = meeting(partly).join(joined, pair, "left_anti").select(*_SQUARE, "t_cluster").distinct()
+    parted = core.join(rough, _SQUARE)
+    by_place = _reached(
+        apart, parted.select("x", "y", "n", "cluster"), parted.select("x", "y", "n", F.col("cluster").alias("t_cluster")),
+        ["t_cluster"], 1, reach, f"{folder}/meeting",
+    ).select(*pair).distinct()
     merged = connected_components(joined.unionByName(by_place)).select(F.col("id").alias("cluster"), "component")
     final = F.coalesce("component", "cluster").alias("cluster_id")
     clusters = write_table(rough.join(merged, "cluster", "left").select(*_SQUARE, final), f"{folder}/clusters")
 
-    # readings on the border: by whole squares first, by places where a circle cuts a square
+    members = core.join(clusters, _SQUARE)
     outer = places.join(core.select("x", "y"), ["x", "y"], "left_anti").select("x", "y", *_SQUARE, "n")
     outer = spread(outer, "outer")
-    beside = _there(clusters, "cluster_id")
-    key = ["x", "y", "n", "t_cluster_id"]
-    certain = _around(outer, whole).join(beside, ["tx", "ty"]).select(*key).distinct()
-    certain = write_table(certain, f"{folder}/certain")
-    possible = (
-        _around(outer, partly)
-        .join(beside, ["tx", "ty"])
-        .join(certain.select("x", "y", "t_cluster_id"), ["x", "y", "t_cluster_id"], "left_anti")
-        .join(_there(core, "x", "y"), ["tx", "ty"])
-        .filter(near)
-        .select(*key)
-        .distinct()
-    )
-    border = certain.unionByName(possible).groupBy(F.col("t_cluster_id").alias("cluster_id")).agg(F.sum("n").alias("n_border"))
+    beside = _around(outer.select(*_SQUARE).distinct(), whole + partly).join(_there(clusters, "cluster_id"), ["tx", "ty"])
+    beside = beside.select(*_SQUARE, F.col("t_cluster_id").alias("cluster_id")).distinct()
+    border = _reached(beside, outer.select("x", "y", "n"), members, ["cluster_id"], 1, reach, f"{folder}/border")
+    border = border.groupBy("cluster_id").agg(F.sum("n").alias("n_border"))
 
-    members = core.join(clusters, _SQUARE)
     extent = (f(c).cast("float").alias(f"{name}_{c}") for c in "xy" for name, f in (("min", F.min), ("max", F.max)))
     sizes = members.groupBy("cluster_id").agg(F.sum("n").alias("n_core"), *extent)
     devices = (

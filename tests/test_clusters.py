@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from tessera.operators import clusters
 from tessera.operators.clusters import density_clusters
 from tessera.sources.tables import read_table
 
@@ -64,5 +65,21 @@ def test_clusters_of_readings(spark, data_root, folder):
     assert {tuple(r) for r in density_clusters(points).collect()} == brute_force(rows, 1000)
 
 
+def test_halved_squares_change_no_cluster(spark, monkeypatch):
+    """Invented readings: dense spots with ragged edges, some of them just within or out of reach of each other."""
+    rng, rows = random.Random(4), []
+    for x, y in ((0, 0), (62, 0), (-140, -30), (300, 300), (300, 371), (301, 460)):
+        rows += [(rng.gauss(x, 9), rng.gauss(y, 9)) for _ in range(150)]
+    rows += [(rng.uniform(-250, 500), rng.uniform(-250, 600)) for _ in range(400)] + [(3.3e38, 0.0)] * 200
+    rows = [(3 * i, rng.randrange(9), x, y, 1, "x") for i, (x, y) in enumerate(rows)]
+    for name, value in (("_FEW", 0), ("_WORTH", 0), ("_FINEST", 2)):
+        monkeypatch.setattr(clusters, name, value)
+    halved, seen = clusters._halved, []
+    monkeypatch.setattr(clusters, "_halved", lambda cut, split: seen.append(split) or halved(cut, split))
+    found = density_clusters(spark.createDataFrame(rows, SCHEMA), parts=12).collect()
+    assert {tuple(r) for r in found} == brute_force(rows, 12) and len(found) > 1
+    assert {16, 32} <= set(seen)
+
+
 def test_no_readings_no_clusters(spark):
     assert density_clusters(spark.createDataFrame([], SCHEMA)).count() == 0
